@@ -25,11 +25,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: str, null_safe: bool = True,
-                suffixes: tuple[str, str] = ("_x", "_y"), how: str = "inner") -> DataFrame:
-    """Joins on the shared column ``on``; the key appears once, first.
+                suffixes: tuple[str, str] = ("_x", "_y"), how: str = "inner",
+                key_first: bool = True) -> DataFrame:
+    """Joins on the shared column ``on``; the key appears once.
 
-    With ``null_safe`` a NULL key matches a NULL key. Other shared names get the
-    side suffixes; a resulting duplicate name fails.
+    The key comes first, or with ``key_first=False`` stays where the left table has it,
+    followed by the right table's other columns. With ``null_safe`` a NULL key matches
+    a NULL key. Other shared names get the side suffixes; a resulting duplicate name fails.
     """
     if on not in left.columns or on not in right.columns:
         raise KeyError(f"{on} must be a column of both tables")
@@ -48,7 +50,12 @@ def lookup_join(left: DataFrame, right: DataFrame, on: str, null_safe: bool = Tr
     cond = lsel[lkey].eqNullSafe(rsel[rkey]) if null_safe else lsel[lkey] == rsel[rkey]
     joined = lsel.join(rsel, cond, how)
     key = F.coalesce(F.col(lkey), F.col(rkey)) if how in ("full", "outer", "right") else F.col(lkey)
-    return joined.select(key.alias(on), *lnames, *rnames)
+    if key_first:
+        return joined.select(key.alias(on), *lnames, *rnames)
+    position = left.columns.index(on)
+    cols = [F.col(f"`{n}`") for n in lnames]
+    cols.insert(position, key.alias(on))
+    return joined.select(*cols, *[F.col(f"`{n}`") for n in rnames])
 
 
 @dataclass(frozen=True)
@@ -60,6 +67,7 @@ class Hop:
     rename: Mapping[str, str] = field(default_factory=dict)
     drop: Sequence[str] = ()
     null_safe: bool = False
+    key_first: bool = False
 
 
 def flatten_snowflake(base: DataFrame, hops: Sequence[Hop]) -> DataFrame:
@@ -68,7 +76,7 @@ def flatten_snowflake(base: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 
     out = base
     for hop in hops:
-        out = lookup_join(out, hop.table, hop.on, null_safe=hop.null_safe)
+        out = lookup_join(out, hop.table, hop.on, null_safe=hop.null_safe, key_first=hop.key_first)
         if hop.rename:
             out = rename_columns(out, hop.rename)
         if hop.drop:

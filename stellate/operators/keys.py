@@ -45,7 +45,7 @@ def assign_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str] | None
                .orderBy(*sort_order(order_by), F.col(_TIE))
                .withColumn(_PID, F.spark_partition_id())
                .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    ordered = materialize(ordered)
+    ordered = materialize(ordered, "keys")
     counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _PID, (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"))

@@ -62,7 +62,13 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cuts lineage by writing ``df`` as a Parquet table in the shared folder and reading it back.
+
+    The written table survives the loss of any executor, and the re-read plan starts
+    from a plain scan (with file statistics) instead of the whole upstream plan.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, f"tmp/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
