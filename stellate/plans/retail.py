@@ -314,3 +314,29 @@ def fact_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_inventory_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Inventory_Level fact, written and read back."""
     return _write(spark, inventory_level_fact(Sources(spark, source_dir).inventory_levels, DEFAULT_LOAD_TIME))
+
+
+def create_order_details_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Declares the stored Order_Details table in the warehouse layout (an existing one is left alone).
+
+    Returns one row per stored column: position, name, type and nullability.
+    """
+    from stellate.plans.star import conform, stored_schema
+
+    business = conform(Sources(spark, source_dir).order_details, ORDER_DETAILS).columns
+    schema = stored_schema(ORDER_DETAILS, business)
+    store = StoredTable(spark, target or new_work_path(spark, "star/Order_Details"))
+    store.create(schema)
+    declared = store.declared_schema()
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(declared.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
+
+
+def publish_tables_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What publishing the product, staff-free order facts and lines would send: column types and rows."""
+    from stellate.sources.jdbc import publish_plan
+
+    src = Sources(spark, source_dir)
+    product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
+    details = order_details_fact(src.order_details, DEFAULT_LOAD_TIME, {"Product": product})
+    return publish_plan({"Product": product.table, "Order_Details": details.table})
