@@ -268,7 +268,7 @@ def _profile_table(df: DataFrame, table: str) -> DataFrame:
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(c, 0.01).alias(f"d{i}"))
+        aggs.append(F.approx_count_distinct(c, 0.02).alias(f"d{i}"))
         if isinstance(f.dataType, StringType):
             aggs += [F.min(F.length(c)).alias(f"lo{i}"), F.max(F.length(c)).alias(f"hi{i}")]
     totals = df.agg(*aggs)
@@ -289,7 +289,7 @@ def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs, distinct values and text lengths of every source column.
 
     One aggregate per table gives exact counts and lengths and a HyperLogLog++ distinct
-    estimate; columns estimated below 200 values are then counted exactly in one more
+    estimate (2% relative standard error); columns estimated below 200 values are then counted exactly in one more
     aggregate over just those columns, so small cardinalities are never approximate.
     """
     src = Sources(spark, source_dir)

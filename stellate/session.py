@@ -16,7 +16,7 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 
 def build_session(master: str = "local[*]", app: str = "stellate", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for (AQE on, UTC, no UI)."""
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "stellate", shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
