@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from stellate.functions.parse import parse_order_time
 from stellate.operators.keys import latest_rows
 from stellate.plans.base import Sources, newest_orders
+from stellate.session import run_concurrently
 from stellate.sources.tables import EXPORT_TABLES, OPERATIONAL_TABLES
 
 SECONDS_PER_DAY = 86_400
@@ -261,53 +262,60 @@ def conform_retailer_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 PROFILED_TABLES = OPERATIONAL_TABLES + EXPORT_TABLES
 
+# Below this estimate a column's distinct values are counted exactly.
+EXACT_DISTINCT_BELOW = 200
+
+
+def _stacked_hashes(df: DataFrame) -> DataFrame:
+    """One row per (column index, value hash) of every non-NULL cell."""
+    cells = F.array(*[F.struct(F.lit(i).alias("c"), F.xxhash64(F.col(f"`{f.name}`")).alias("h"),
+                               F.col(f"`{f.name}`").isNull().alias("n"))
+                      for i, f in enumerate(df.schema.fields)])
+    return df.select(F.inline(cells)).where(~F.col("n")).select("c", "h")
+
 
 def _profile_table(df: DataFrame, table: str) -> DataFrame:
+    """Exact rows, NULLs and text lengths in one aggregate; distinct values per column.
+
+    Distinct counts use one HyperLogLog++ aggregate grouped by column over the stacked
+    cell hashes (partial sketches are merged map-side, so each partition ships one sketch
+    per column); columns estimated below 200 values are then counted exactly, shuffling at
+    most that many hashes per column and partition.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(c, 0.02).alias(f"d{i}"))
         if isinstance(f.dataType, StringType):
             aggs += [F.min(F.length(c)).alias(f"lo{i}"), F.max(F.length(c)).alias(f"hi{i}")]
-    totals = df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("rows").cast("bigint").alias("rows"),
-        F.col(f"n{i}").cast("bigint").alias("nulls"), F.col(f"d{i}").cast("bigint").alias("approx_distinct"),
-        (F.col(f"lo{i}") if isinstance(f.dataType, StringType) else F.lit(None)).cast("int").alias("min_length"),
-        (F.col(f"hi{i}") if isinstance(f.dataType, StringType) else F.lit(None)).cast("int").alias("max_length"))
-        for i, f in enumerate(fields)])
-    return totals.select(F.inline(rows))
-
-
-# Below this approximate count a column's distinct values are counted exactly.
-EXACT_DISTINCT_BELOW = 200
+    totals = df.agg(*aggs).first()
+    cells = _stacked_hashes(df)
+    approx = {r["c"]: r["d"] for r in cells.groupBy("c").agg(F.approx_count_distinct("h", 0.01).alias("d")).collect()}
+    small = [i for i in range(len(fields)) if approx.get(i, 0) < EXACT_DISTINCT_BELOW]
+    if small:
+        exact = (cells.where(F.col("c").isin(small)).distinct().groupBy("c").agg(F.count(F.lit(1)).alias("d"))
+                 .collect())
+        approx.update({r["c"]: r["d"] for r in exact})
+        for i in small:
+            approx.setdefault(i, 0)
+    rows = []
+    for i, f in enumerate(fields):
+        text = isinstance(f.dataType, StringType)
+        rows.append((table, f.name, totals["rows"], totals[f"n{i}"], approx.get(i, 0),
+                     totals[f"lo{i}"] if text else None, totals[f"hi{i}"] if text else None))
+    return rows
 
 
 def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs, distinct values and text lengths of every source column.
 
-    One aggregate per table gives exact counts and lengths and a HyperLogLog++ distinct
-    estimate (2% relative standard error); columns estimated below 200 values are then counted exactly in one more
-    aggregate over just those columns, so small cardinalities are never approximate.
+    Each table costs three scans with small aggregate results: exact counts and lengths,
+    per-column distinct sketches, and exact distinct counts of low-cardinality columns.
+    Only those per-column figures reach the driver.
     """
     src = Sources(spark, source_dir)
-    parts = []
-    for table in PROFILED_TABLES:
-        df = src.table(table)
-        profile = _profile_table(df, table)
-        small = [r["column_name"] for r in profile.where(F.col("approx_distinct") < EXACT_DISTINCT_BELOW)
-                 .select("column_name").collect()]
-        if small:
-            exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in small]).first()
-            fix = F.lit(None).cast("bigint")
-            for c in small:
-                fix = F.when(F.col("column_name") == c, F.lit(exact[c])).otherwise(fix)
-            profile = profile.withColumn("approx_distinct",
-                                         F.coalesce(fix.cast("bigint"), F.col("approx_distinct")))
-        parts.append(profile)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    parts = run_concurrently([lambda t=t: _profile_table(src.table(t), t) for t in PROFILED_TABLES])
+    rows = [row for part in parts for row in part]
+    return spark.createDataFrame(rows, "table_name string, column_name string, rows bigint, nulls bigint, "
+                                       "approx_distinct bigint, min_length int, max_length int")

@@ -22,7 +22,7 @@ from stellate.operators.joins import broadcast_if_small, lookup_join
 from stellate.operators.reconcile import reconcile_tables
 from stellate.plans.base import Sources
 from stellate.plans.star import Link, StarTable, TableSpec, build_table
-from stellate.session import new_work_path
+from stellate.session import materialize, new_work_path, run_concurrently
 from stellate.sources.store import StoredTable
 
 PRODUCT = TableSpec("Product", 10, "PRODUCT_id")
@@ -210,36 +210,48 @@ class StarInputs:
     region: DataFrame
 
 
-def build_star_tables(inputs: StarInputs, load_time: dt.datetime) -> dict[str, StarTable]:
-    """All fifteen tables built, validated and linked; nothing is written yet."""
-    sites = retailer_sites(inputs.retailer_site_sales, inputs.retailer_site_crm)
-    out: dict[str, StarTable] = {}
-    out["Product"] = product_dimension(inputs.product, inputs.product_type, load_time)
-    out["Sales_Staff"] = sales_staff_dimension(inputs.sales_staff, inputs.sales_branch, inputs.country,
-                                               inputs.sales_territory, load_time)
-    out["Retailer"] = retailer_dimension(sites, inputs.nation, inputs.region, load_time)
-    out["Retailer_Contact"] = retailer_contact_dimension(inputs.retailer_contact, sites, inputs.country,
-                                                         inputs.sales_territory, load_time)
-    out["Orders"] = orders_fact(inputs.order_header, inputs.order_method, load_time, out)
-    out["Order_Details"] = order_details_fact(inputs.order_details, load_time, out)
-    out["Returns"] = returns_fact(inputs.returned_item, load_time)
-    out["Sales_Target"] = sales_target_fact(inputs.sales_target_data, load_time, out)
-    out["Sales_Forecast"] = sales_forecast_fact(inputs.product_forecast, load_time, out)
-    out["Inventory_Level"] = inventory_level_fact(inputs.inventory_levels, load_time)
-    out["Course"] = lookup_dimension(inputs.course, COURSE, load_time)
-    out["Satisfaction_Type"] = lookup_dimension(inputs.satisfaction_type, SATISFACTION_TYPE, load_time)
-    out["Return_Reason"] = lookup_dimension(inputs.return_reason, RETURN_REASON, load_time)
-    out["Training"] = training_fact(inputs.training, load_time)
-    out["Satisfaction"] = satisfaction_fact(inputs.satisfaction, load_time)
-    return out
+def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: int = 6) -> dict[str, StarTable]:
+    """All fifteen tables built, validated and linked; nothing is written yet.
+
+    Tables without parents are built concurrently, then the facts that link to them.
+    The reconciled site table is validated once and written to the shared folder,
+    because two dimensions read it.
+    """
+    sites = materialize(retailer_sites(inputs.retailer_site_sales, inputs.retailer_site_crm), "sites")
+    first = {
+        "Product": lambda: product_dimension(inputs.product, inputs.product_type, load_time),
+        "Sales_Staff": lambda: sales_staff_dimension(inputs.sales_staff, inputs.sales_branch, inputs.country,
+                                                     inputs.sales_territory, load_time),
+        "Retailer": lambda: retailer_dimension(sites, inputs.nation, inputs.region, load_time),
+        "Retailer_Contact": lambda: retailer_contact_dimension(inputs.retailer_contact, sites, inputs.country,
+                                                               inputs.sales_territory, load_time),
+        "Returns": lambda: returns_fact(inputs.returned_item, load_time),
+        "Inventory_Level": lambda: inventory_level_fact(inputs.inventory_levels, load_time),
+        "Course": lambda: lookup_dimension(inputs.course, COURSE, load_time),
+        "Satisfaction_Type": lambda: lookup_dimension(inputs.satisfaction_type, SATISFACTION_TYPE, load_time),
+        "Return_Reason": lambda: lookup_dimension(inputs.return_reason, RETURN_REASON, load_time),
+        "Training": lambda: training_fact(inputs.training, load_time),
+        "Satisfaction": lambda: satisfaction_fact(inputs.satisfaction, load_time),
+    }
+    out = dict(zip(first, run_concurrently(list(first.values()), max_workers)))
+    second = {
+        "Orders": lambda: orders_fact(inputs.order_header, inputs.order_method, load_time, out),
+        "Order_Details": lambda: order_details_fact(inputs.order_details, load_time, out),
+        "Sales_Target": lambda: sales_target_fact(inputs.sales_target_data, load_time, out),
+        "Sales_Forecast": lambda: sales_forecast_fact(inputs.product_forecast, load_time, out),
+    }
+    out.update(zip(second, run_concurrently(list(second.values()), max_workers)))
+    return {spec.name: out[spec.name] for spec in SPECS}
 
 
 def build_star_schema(spark: SparkSession, inputs: StarInputs, load_time: dt.datetime,
-                      target_root: str) -> dict[str, DataFrame]:
+                      target_root: str, max_workers: int = 6) -> dict[str, DataFrame]:
     """Whole load: build and validate all tables, then write each one as a full refresh."""
-    tables = build_star_tables(inputs, load_time)
+    tables = build_star_tables(inputs, load_time, max_workers)
     load_id = load_id_for(load_time)
-    return {name: write_star_table(spark, target_root, star, load_id) for name, star in tables.items()}
+    written = run_concurrently([lambda star=star: write_star_table(spark, target_root, star, load_id)
+                                for star in tables.values()], max_workers)
+    return dict(zip(tables, written))
 
 
 def star_load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -73,3 +73,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_work_path(spark, f"tmp/{name}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(tasks, max_workers: int = 6) -> list:
+    """Runs independent driver-side job submissions in threads; Spark schedules their jobs together.
+
+    Useful when many small tables each need a few short jobs: their stages share the
+    executors instead of waiting for one another. Results come back in task order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
