@@ -2,7 +2,7 @@
 
 import pytest
 
-from stellate.plans import conformance, entry, linking, reports, sales, staff, streams
+from stellate.plans import conformance, entry, linking, reports, retail, sales, staff, star_sql, streams
 from tests.oracle import assert_same
 
 CASES = {
@@ -52,6 +52,11 @@ CASES = {
     "stream_order_lines_linked": (streams.order_lines_linked, streams.STREAM_ORDER_LINES_LINKED_SQL),
     "staff_management_levels": (staff.staff_management_levels, staff.STAFF_MANAGEMENT_LEVELS_SQL),
     "staff_span_of_control": (staff.staff_span_of_control, staff.STAFF_SPAN_OF_CONTROL_SQL),
+    "dim_product": (retail.dim_product, star_sql.DIM_PRODUCT_SQL),
+    "fact_order_details": (retail.fact_order_details, star_sql.FACT_ORDER_DETAILS_SQL),
+    "fact_returns": (retail.fact_returns, star_sql.FACT_RETURNS_SQL),
+    "fact_inventory_level": (retail.fact_inventory_level, star_sql.FACT_INVENTORY_LEVEL_SQL),
+    "fact_sales_forecast": (retail.fact_sales_forecast, star_sql.FACT_SALES_FORECAST_SQL),
 }
 
 
@@ -63,7 +68,8 @@ def test_query_matches_sql(spark, sf001, name):
 
 ODD_SAFE = ["monthly_product_sales", "dedupe_order_details", "dedupe_order_versions", "pricing_anomalies",
             "referential_integrity_report", "link_order_details_product", "staff_management_levels",
-            "late_orders_report", "check_business_key", "read_inventory_csv"]
+            "late_orders_report", "check_business_key", "read_inventory_csv", "dim_product", "fact_order_details",
+            "fact_inventory_level", "fact_sales_forecast"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
