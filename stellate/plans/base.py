@@ -41,9 +41,17 @@ def newest_orders(order_header: DataFrame) -> DataFrame:
     return latest_rows(order_header, "ORDER_NUMBER", ["EXTRACTED_AT"])
 
 
-def dated_orders(order_header: DataFrame) -> DataFrame:
-    """Newest order versions with a readable ORDER_DATE, plus order_time, year and month."""
-    orders = newest_orders(order_header).withColumn("order_time", parse_order_time(F.col("ORDER_DATE")))
+ORDER_FACT_COLUMNS = ("ORDER_NUMBER", "EXTRACTED_AT", "ORDER_DATE", "RETAILER_CONTACT_CODE", "SALES_STAFF_CODE",
+                      "ORDER_METHOD_CODE")
+
+
+def dated_orders(order_header: DataFrame, columns: tuple[str, ...] = ORDER_FACT_COLUMNS) -> DataFrame:
+    """Newest order versions with a readable ORDER_DATE, plus order_time, year and month.
+
+    Only ``columns`` are carried through the newest-version reduction, so the scan reads
+    just those columns.
+    """
+    orders = newest_orders(order_header.select(*columns)).withColumn("order_time", parse_order_time(F.col("ORDER_DATE")))
     return (orders.where(F.col("order_time").isNotNull())
             .withColumn("year", F.year("order_time").cast("int"))
             .withColumn("month", F.month("order_time").cast("int")))
