@@ -114,12 +114,14 @@ class TypedLoad:
     quarantine: DataFrame
 
 
-def cast_by_suffix(df: DataFrame, passthrough: tuple[str, ...] = ()) -> TypedLoad:
+def cast_by_suffix(df: DataFrame, passthrough: tuple[str, ...] = (), stage: bool = False) -> TypedLoad:
     """Types every column by its suffix; rows breaking a rule go to quarantine.
 
     ``passthrough`` names columns that carry no suffix and are kept as they are.
     The quarantine holds the source values and, in ``_broken_columns``, the names of
-    the columns whose rule failed.
+    the columns whose rule failed. With ``stage`` the checked rows are written once to
+    the shared folder (source values kept only for broken rows), so an expensive input
+    plan, such as a chain of lookup joins, runs once for both outputs.
     """
     typed = [typed_column(f.name, f.dataType) for f in df.schema.fields if f.name not in passthrough]
     reasons = F.filter(F.array(*[F.when(t.broken, F.lit(t.name)) for t in typed]) if typed
@@ -131,6 +133,12 @@ def cast_by_suffix(df: DataFrame, passthrough: tuple[str, ...] = ()) -> TypedLoa
         *[F.col(f"`{c}`").alias(alias) for c, alias in raw.items()],
         reasons.alias(REASONS),
     )
+    if stage:
+        from stellate.session import materialize
+        broken = F.size(REASONS) > 0
+        checked = materialize(checked.select(
+            *[F.col(f"`{c}`") for c in checked.columns if c not in raw.values()],
+            *[F.when(broken, F.col(alias)).alias(alias) for alias in raw.values()]), "checked")
     order = [c for c in df.columns]
     valid = checked.where(F.size(REASONS) == 0).select(*[F.col(f"`{c}`") for c in order])
     quarantine = checked.where(F.size(REASONS) > 0).select(

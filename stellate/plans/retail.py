@@ -59,7 +59,7 @@ def _hop(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 def product_dimension(product: DataFrame, product_type: DataFrame, load_time: dt.datetime) -> StarTable:
     """Products with their type's product line (type code and name are not kept)."""
     types = broadcast_if_small(product_type)
-    return build_table(_hop(product, types, "PRODUCT_TYPE_CODE"), PRODUCT, load_time)
+    return build_table(_hop(product, types, "PRODUCT_TYPE_CODE"), PRODUCT, load_time, stage_input=True)
 
 
 def sales_staff_dimension(sales_staff: DataFrame, sales_branch: DataFrame, country: DataFrame,
@@ -74,7 +74,7 @@ def sales_staff_dimension(sales_staff: DataFrame, sales_branch: DataFrame, count
     flat = _hop(flat, broadcast_if_small(country), "COUNTRY_CODE")
     flat = _hop(flat, broadcast_if_small(sales_territory), "SALES_TERRITORY_CODE")
     flat = flat.withColumn("FULL_NAME", full_name("FIRST_NAME", "LAST_NAME"))
-    return build_table(flat, SALES_STAFF, load_time)
+    return build_table(flat, SALES_STAFF, load_time, stage_input=True)
 
 
 def retailer_sites(sales_copy: DataFrame, crm_copy: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def retailer_contact_dimension(retailer_contact: DataFrame, sites: DataFrame, co
     flat = _hop(flat, broadcast_if_small(country), "COUNTRY_CODE")
     flat = _hop(flat, broadcast_if_small(sales_territory), "SALES_TERRITORY_CODE")
     flat = flat.withColumn("FULL_NAME", full_name("FIRST_NAME", "LAST_NAME"))
-    return build_table(flat, RETAILER_CONTACT, load_time, parents)
+    return build_table(flat, RETAILER_CONTACT, load_time, parents, stage_input=True)
 
 
 def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, load_time: dt.datetime) -> StarTable:
@@ -104,7 +104,7 @@ def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, l
         F.col("n_nationkey").cast("bigint").alias("COUNTRY_CODE"), F.col("n_name").alias("COUNTRY_EN"),
         F.col("n_regionkey").cast("bigint").alias("SALES_TERRITORY_CODE"), F.col("r_name").alias("TERRITORY_NAME_EN")))
     flat = exclude_trial_columns(_hop(first_site, countries, "COUNTRY_CODE"))
-    return build_table(flat, RETAILER, load_time)
+    return build_table(flat, RETAILER, load_time, stage_input=True)
 
 
 def exclude_trial_columns(df: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def orders_fact(order_header: DataFrame, order_method: DataFrame, load_time: dt.
     ``order_method``: ORDER_METHOD_CODE, ORDER_METHOD_EN.
     """
     flat = _hop(order_header, broadcast_if_small(order_method), "ORDER_METHOD_CODE")
-    return build_table(flat, ORDERS, load_time, parents)
+    return build_table(flat, ORDERS, load_time, parents, stage_input=True)
 
 
 def order_details_fact(order_details: DataFrame, load_time: dt.datetime,

@@ -98,13 +98,18 @@ def stored_schema(spec: TableSpec, business_columns: Sequence[str]) -> StructTyp
 
 
 def build_table(df: DataFrame, spec: TableSpec, load_time: dt.datetime,
-                parents: Mapping[str, StarTable] | None = None, start_key: int = 1) -> StarTable:
-    """Runs the whole table plan; links to parents that are not given stay at 0 (pending)."""
+                parents: Mapping[str, StarTable] | None = None, start_key: int = 1,
+                stage_input: bool = False) -> StarTable:
+    """Runs the whole table plan; links to parents that are not given stay at 0 (pending).
+
+    ``stage_input`` writes the checked rows once before keying; use it when the input
+    plan is expensive (joins), since keying and the quarantine would otherwise each run it.
+    """
     parents = dict(parents or {})
     vetted = conform(df, spec)
     columns = vetted.columns
     spec.layout_names(columns)
-    typed = cast_by_suffix(vetted)
+    typed = cast_by_suffix(vetted, stage=stage_input)
     valid = typed.valid
     for col in spec.required:
         valid = valid.where(F.col(f"`{col}`").isNotNull())
