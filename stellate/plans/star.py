@@ -99,11 +99,12 @@ def stored_schema(spec: TableSpec, business_columns: Sequence[str]) -> StructTyp
 
 def build_table(df: DataFrame, spec: TableSpec, load_time: dt.datetime,
                 parents: Mapping[str, StarTable] | None = None, start_key: int = 1,
-                stage_input: bool = False) -> StarTable:
+                stage_input: bool = True) -> StarTable:
     """Runs the whole table plan; links to parents that are not given stay at 0 (pending).
 
-    ``stage_input`` writes the checked rows once before keying; use it when the input
-    plan is expensive (joins), since keying and the quarantine would otherwise each run it.
+    ``stage_input`` writes the checked (typed) rows once before keying. The range sort of
+    the keying reads its input twice (bound sampling, then the shuffle) and the quarantine
+    reads it again, so without staging the input plan and the suffix casts run three times.
     """
     parents = dict(parents or {})
     vetted = conform(df, spec)
