@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the star tables built from the operational sources.
+"""DuckDB SQL that states what each star table built from the operational sources holds.
 
 Each statement re-states one table's rules in plain SQL: suffix typing (money rounded
 half-up from the decimal text, whole numbers only, length caps), rule breakers left

@@ -10,6 +10,7 @@ from stellate.streaming.orders import linked_lines_stream, read_table_stream, up
 
 def test_export_tokens_and_quarantine(spark, tmp_path):
     path = tmp_path / "inventory.csv"
+    # Made-up export lines for this test, including deliberately unreadable fields.
     path.write_text("INVENTORY_YEAR,INVENTORY_MONTH,PRODUCT_NUMBER,INVENTORY_COUNT\n"
                     "2024,1,5, 48.0\n2024,2,5,NA\n2024,3,5,12.5\n2024,4,5,lots\n2024.5,5,5,1\n2024,6,5,\n")
     raw = read_export_csv(spark, str(path), list(INVENTORY_TYPES))
@@ -39,6 +40,7 @@ HEADER = ("ORDER_NUMBER bigint, RETAILER_NAME string, RETAILER_SITE_CODE bigint,
 
 
 def _order(n, method, day):
+    """A made-up order header row for the stream tests."""
     import datetime as dt
     return (n, "R", 1, 2, 3, 4, "2024-01-01 00:00:00", method, dt.datetime(2024, 1, day))
 

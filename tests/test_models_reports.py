@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from stellate.plans import models, reports, sales
 from stellate.plans.base import Sources, sales_lines
-from tests.oracle import duck_rows
+from tests.sql_check import duck_rows
 from stellate.plans.sales import SALES_LINES_SQL
 
 

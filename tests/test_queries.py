@@ -1,9 +1,9 @@
-"""Every query with reference SQL, compared with DuckDB at scale 0.01 and on the odd-rows copy."""
+"""Every query that has DuckDB SQL of its own, compared with it at scale 0.01 and on the odd-rows copy."""
 
 import pytest
 
 from stellate.plans import conformance, entry, linking, reports, retail, sales, staff, star_sql, streams
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = {
     "order_contact_territory": (entry.order_contact_territory, entry.ORDER_CONTACT_TERRITORY_SQL),

@@ -12,6 +12,7 @@ T1, T2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
 
 
 def _rows(spark, keys):
+    """Made-up rows for the load tests."""
     return spark.createDataFrame([(k, f"n{k}") for k in keys], "A_id long, B_name string")
 
 
