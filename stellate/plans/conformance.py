@@ -190,7 +190,6 @@ EXPECTED_WIDTHS: dict[str, int] = {
 
 def check_table_width(spark: SparkSession, source_dir: str, raise_on_failure: bool = True) -> DataFrame:
     """Actual against expected width (and names) per source table; raises if any table fails."""
-    src = Sources(spark, source_dir)
     rows = []
     for table, expected in EXPECTED_WIDTHS.items():
         df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
@@ -200,10 +199,20 @@ def check_table_width(spark: SparkSession, source_dir: str, raise_on_failure: bo
     if failed and raise_on_failure:
         table, actual, expected, _ = failed[0]
         raise ValueError(f"Table {table} has {actual} columns, expected {expected}")
-    del src
     return spark.createDataFrame(rows, "table_name string, actual_width int, expected_width int, ok boolean")
 
 
+def _width_sql(table: str, expected: int) -> str:
+    names = ",".join(f.name for f in declared_schema(table).fields)
+    return f"""SELECT '{table}' AS table_name, CAST(count(*) AS INTEGER) AS actual_width,
+  CAST({expected} AS INTEGER) AS expected_width,
+  count(*) = {expected} AND string_agg(column_name, ',' ORDER BY ordinal_position) = '{names}' AS ok
+FROM information_schema.columns WHERE table_name = '{table}'"""
+
+
+CHECK_TABLE_WIDTH_SQL = "\nUNION ALL\n".join(_width_sql(t, w) for t, w in EXPECTED_WIDTHS.items())
+
+
 # Business key of each table that has one; the text exports compare after trimming and tokens.
 BUSINESS_KEYS: dict[str, str] = {
     "order_details": "ORDER_DETAIL_CODE", "order_header": "ORDER_NUMBER", "returned_item": "RETURN_CODE",

@@ -352,3 +352,14 @@ def publish_tables_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
     details = order_details_fact(src.order_details, DEFAULT_LOAD_TIME, {"Product": product})
     return publish_plan({"Product": product.table, "Order_Details": details.table})
+
+
+# The stored Order_Details layout: surrogate key, load time, business key, attributes, link.
+CREATE_ORDER_DETAILS_TABLE_SQL = """
+SELECT * FROM (VALUES
+  (1, 'SK_ORDER_DETAIL_id', 'bigint', false), (2, 'Timestamp', 'timestamp_ntz', false),
+  (3, 'ORDER_DETAIL_id', 'bigint', false), (4, 'ORDER_TABLE_id', 'bigint', true), (5, 'PRODUCT_id', 'bigint', true),
+  (6, 'QUANTITY_number', 'int', true), (7, 'UNIT_COST_money', 'decimal(19,4)', true),
+  (8, 'UNIT_PRICE_money', 'decimal(19,4)', true), (9, 'UNIT_SALE_PRICE_money', 'decimal(19,4)', true),
+  (10, 'SK_PRODUCT_id', 'bigint', true)) AS t(position, column_name, data_type, nullable)
+"""

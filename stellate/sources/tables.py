@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 # Declared columns of each source table, as "NAME type" in source order.
 DECLARED_SCHEMAS: dict[str, str] = {
@@ -57,9 +58,17 @@ class SchemaMismatch(ValueError):
     """A source table whose columns differ from the declaration."""
 
 
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "double": DoubleType(),
+          "timestamp_ntz": TimestampNTZType()}
+
+
 def declared_schema(table: str) -> StructType:
-    parsed = _parse_datatype_string(DECLARED_SCHEMAS[table])
-    return StructType([StructField(f.name, f.dataType, True) for f in parsed.fields])
+    """The declared columns of ``table`` as a nullable StructType."""
+    fields = []
+    for part in DECLARED_SCHEMAS[table].split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 def table_path(source_dir: str, table: str) -> str:
