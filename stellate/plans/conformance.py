@@ -180,6 +180,52 @@ def cast_by_suffix_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def _rule_sql(source: str, source_type: str, target: str) -> tuple[str, str]:
+    """(missing, broken) SQL conditions of one source column under its target's suffix rule."""
+    from stellate.vocabulary import rule_for
+
+    rule = rule_for(target)
+    nan = f"lower(CAST({source} AS VARCHAR)) = 'nan'" if source_type == "double" else "false"
+    missing = f"({source} IS NULL OR {nan})"
+    if rule.kind in ("id", "number"):
+        sql_type = "BIGINT" if rule.kind == "id" else "INTEGER"
+        if source_type in ("bigint", "int"):
+            broken = f"TRY_CAST({source} AS {sql_type}) IS NULL"
+        else:
+            broken = f"NOT ({source} = floor({source}) AND TRY_CAST({source} AS {sql_type}) IS NOT NULL)"
+    elif rule.kind in ("money", "percentage"):
+        sql_type = "DECIMAL(19,4)" if rule.kind == "money" else "DECIMAL(12,12)"
+        broken = f"TRY_CAST(CAST({source} AS VARCHAR) AS {sql_type}) IS NULL"
+    elif rule.kind == "bool":
+        broken = f"{source} NOT IN (0, 1)"
+    elif rule.max_length is not None:
+        broken = f"length({source}) > {rule.max_length}"
+    else:
+        broken = "false"
+    return missing, f"(NOT {missing} AND {broken})"
+
+
+def _suffix_report_sql(table: str) -> str:
+    from stellate.vocabulary import VOCABULARY, suffix_of
+
+    targets = set(VOCABULARY.values())
+    parts = []
+    for column in DECLARED_SCHEMAS[table].split(","):
+        name, source_type = column.split()
+        target = VOCABULARY.get(name, name)
+        if target not in targets:
+            continue
+        missing, broken = _rule_sql(name, source_type, target)
+        parts.append(f"""SELECT '{table}' AS table_name, '{target}' AS column_name, '{suffix_of(target)}' AS suffix,
+  count(*) AS rows, count(*) FILTER (WHERE {missing}) AS nulls, count(*) FILTER (WHERE {broken}) AS violations
+FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_BY_SUFFIX_REPORT_SQL = "\nUNION ALL\n".join(
+    _suffix_report_sql(t) for t in ("product", "order_header", "retailer_contact", "sales_staff"))
+
+
 # Expected shape of each source table: its declared column names.
 EXPECTED_WIDTHS: dict[str, int] = {
     "order_details": 7, "order_header": 9, "returned_item": 5, "sales_target_data": 8, "product": 9,

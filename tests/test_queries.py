@@ -52,6 +52,10 @@ CASES = {
     "stream_order_lines_linked": (streams.order_lines_linked, streams.STREAM_ORDER_LINES_LINKED_SQL),
     "staff_management_levels": (staff.staff_management_levels, staff.STAFF_MANAGEMENT_LEVELS_SQL),
     "staff_span_of_control": (staff.staff_span_of_control, staff.STAFF_SPAN_OF_CONTROL_SQL),
+    "cast_by_suffix_report": (conformance.cast_by_suffix_report, conformance.CAST_BY_SUFFIX_REPORT_SQL),
+    "check_table_width": (conformance.check_table_width, conformance.CHECK_TABLE_WIDTH_SQL),
+    "create_typed_table": (retail.create_order_details_table, retail.CREATE_ORDER_DETAILS_TABLE_SQL),
+    "dim_retailer": (retail.dim_retailer, star_sql.DIM_RETAILER_SQL),
     "dim_product": (retail.dim_product, star_sql.DIM_PRODUCT_SQL),
     "fact_order_details": (retail.fact_order_details, star_sql.FACT_ORDER_DETAILS_SQL),
     "fact_returns": (retail.fact_returns, star_sql.FACT_RETURNS_SQL),
@@ -69,7 +73,7 @@ def test_query_matches_sql(spark, sf001, name):
 ODD_SAFE = ["monthly_product_sales", "dedupe_order_details", "dedupe_order_versions", "pricing_anomalies",
             "referential_integrity_report", "link_order_details_product", "staff_management_levels",
             "late_orders_report", "check_business_key", "read_inventory_csv", "dim_product", "fact_order_details",
-            "fact_inventory_level", "fact_sales_forecast"]
+            "fact_inventory_level", "fact_sales_forecast", "cast_by_suffix_report"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
