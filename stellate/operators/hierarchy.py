@@ -33,6 +33,7 @@ def management_levels(nodes: DataFrame, node: str, parent: str, max_rounds: int
                 F.col("parent").alias("ptr"),
                 F.lit(1).alias("dist")))
     state = materialize(init, "hierarchy")
+    settled = state.where(F.col("level").isNotNull() | F.col("broken")).count()
     for _ in range(max_rounds):
         other = state.select(*[F.col(c).alias(f"o_{c}") for c in state.columns])
         open_ = F.col("level").isNull() & ~F.col("broken")
@@ -47,12 +48,11 @@ def management_levels(nodes: DataFrame, node: str, parent: str, max_rounds: int
             F.when(open_ & ~resolved & ~now_broken, F.col("o_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(open_ & ~resolved & ~now_broken, F.col("dist") + F.col("o_dist")).otherwise(F.col("dist"))
             .alias("dist"))
-        nxt = materialize(nxt, "hierarchy")
-        before = state.where(F.col("level").isNotNull() | F.col("broken")).count()
-        after = nxt.where(F.col("level").isNotNull() | F.col("broken")).count()
-        state = nxt
-        if after == before:
+        state = materialize(nxt, "hierarchy")
+        now_settled = state.where(F.col("level").isNotNull() | F.col("broken")).count()
+        if now_settled == settled:
             break
+        settled = now_settled
     return state.select(
         F.col("node"), F.col("level").cast("int").alias("level"), F.col("top"),
         (F.coalesce(F.col("broken"), F.lit(False)) | F.col("level").isNull()).alias("broken"))
