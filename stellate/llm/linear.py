@@ -23,7 +23,7 @@ class SparseRows:
     def stack(rows: list[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
         bounds = np.zeros(len(rows) + 1, np.int64)
         np.cumsum([len(i) for i, _ in rows], out=bounds[1:])
-        index = np.concatenate([np.asarray(i, np.int64) for i, _ in rows]) if rows else np.zeros(0, np.int64)
+        index = np.concatenate([np.asarray(i, np.int32) for i, _ in rows]) if rows else np.zeros(0, np.int32)
         values = np.concatenate([np.asarray(v, np.float32) for _, v in rows]) if rows else np.zeros(0, np.float32)
         return SparseRows(index, values, bounds)
 
@@ -40,33 +40,34 @@ class SparseRows:
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
 
-def fit_logistic(rows: SparseRows, labels: np.ndarray, size: int, steps: int = 60, rate: float = 0.2,
-                 penalty: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Weights and intercept by full-batch gradient steps with per-weight step sizes (Adam).
+def fit_logistic(rows: SparseRows, labels: np.ndarray, size: int, epochs: int = 8, batch: int = 64,
+                 rate: float = 0.1, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights and intercept by gradient steps over small batches with per-weight step sizes (Adam).
 
     With no rows, or labels of one class only, the weights stay 0 and the intercept gives the smoothed class share.
     """
     labels = np.asarray(labels, np.float64)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    weights, bias = np.zeros(size), float(np.log(share / (1 - share)))
+    w = np.zeros(size + 1)
+    w[-1] = np.log(share / (1 - share))
     if len(labels) == 0 or labels.min() == labels.max():
-        return weights, bias
-    used, index = np.unique(rows.index, return_inverse=True)
-    compact = SparseRows(index, rows.values, rows.bounds)
-    row_of = np.repeat(np.arange(len(rows)), np.diff(rows.bounds))
-    w = np.zeros(len(used) + 1)
-    w[-1] = bias
-    first, second = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
-        error = (sigmoid(compact.dot(w) + w[-1]) - labels) / len(labels)
-        slope = np.empty_like(w)
-        slope[:-1] = np.bincount(index, error[row_of] * rows.values, len(used)) + penalty * w[:-1]
-        slope[-1] = error.sum()
-        first = 0.9 * first + 0.1 * slope
-        second = 0.99 * second + 0.01 * slope ** 2
-        w -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    weights[used] = w[:-1]
-    return weights, float(w[-1])
+        return w[:-1], float(w[-1])
+    first, second, slope = np.zeros_like(w), np.zeros_like(w), np.zeros_like(w)
+    parts = [(part := rows.take(which), labels[which], np.repeat(np.arange(len(which)), np.diff(part.bounds)))
+             for which in np.array_split(np.random.default_rng(0).permutation(len(rows)), -(-len(rows) // batch))]
+    step = 0
+    for epoch in range(epochs):
+        for part, wanted, row_of in parts:
+            step += 1
+            error = (sigmoid(part.dot(w) + w[-1]) - wanted) / len(wanted)
+            slope[:-1] = np.bincount(part.index, error[row_of] * part.values, size)
+            slope[-1] = error.sum()
+            slope += penalty * w
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope ** 2 - second)
+            pace = rate * (1 - epoch / epochs)
+            w -= pace * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+    return w[:-1], float(w[-1])
 
 
 def fit_calibration(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
