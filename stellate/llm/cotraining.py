@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stellate.llm.linear import SparseRows, fit_calibration, fit_logistic, sigmoid
-from stellate.llm.ngrams import FEATURES, WIDTH, bounded_sample, collect_rows, margins, sparse_features
+from stellate.llm.ngrams import FEATURES, WIDTH, bounded_sample, fit_in_one_task, margins, sparse_features
 from stellate.llm.words import batch_words, mix, slices, text_bytes
 
 #: Labelled documents used for fitting and calibration, and unlabelled ones that may get a pseudo-label.
@@ -135,13 +135,14 @@ def fit_two_view_model(documents: DataFrame, labels: DataFrame, labelled_rows: i
     pool = (documents.select("doc_id").where("doc_id IS NOT NULL").distinct()
             .join(known, "doc_id", "left_anti").select("doc_id", F.lit(-1).alias("quality")))
     sample = bounded_sample(known, "doc_id", labelled_rows).union(bounded_sample(pool, "doc_id", pool_rows))
-    x, rest = collect_rows(_views(documents.select("doc_id", *INPUTS).join(F.broadcast(sample), "doc_id")))
-    order = np.argsort(rest["doc_id"], kind="stable")
-    quality = rest["quality"][order].astype(np.int64)
-    held = (mix(rest["doc_id"][order].astype(np.uint64)) % np.uint64(4) == 0) & (quality >= 0)
     width = SOURCE_SLOTS + LANG_SLOTS + 2 + len(CHARACTER_CLASSES)
-    metadata = np.stack(rest["metadata"][order]) if len(order) else np.zeros((0, width))
-    return co_train(x.take(order), metadata, np.minimum(quality, 1), held)
+
+    def fit(x: SparseRows, rest: dict[str, np.ndarray]) -> TwoViewModel:
+        labels = np.minimum(rest["quality"].astype(np.int64), 1)
+        held = (mix(rest["doc_id"].astype(np.uint64)) % np.uint64(4) == 0) & (labels >= 0)
+        return co_train(x, np.array([*rest["metadata"]]).reshape(len(labels), width), labels, held)
+
+    return fit_in_one_task(_views(documents.select("doc_id", *INPUTS).join(F.broadcast(sample), "doc_id")), fit)
 
 
 def score_documents(documents: DataFrame, model: TwoViewModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:

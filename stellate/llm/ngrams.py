@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stellate.llm.linear import SparseRows
 from stellate.llm.words import hash_spans, text_bytes, windows, word_bounds
@@ -74,11 +77,26 @@ def sparse_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def collect_rows(features: DataFrame) -> tuple[SparseRows, dict[str, np.ndarray]]:
-    """Brings a bounded sample with ``index`` and ``value`` arrays to the driver; other columns come as arrays."""
-    table = features.toPandas()
-    rows = SparseRows.stack(list(zip(table["index"], table["value"], strict=True)))
-    return rows, {c: table[c].to_numpy() for c in table.columns if c not in ("index", "value")}
+def fit_in_one_task(features: DataFrame, fit: Callable[[SparseRows, dict[str, np.ndarray]], object]) -> object:
+    """Runs ``fit`` in a task that holds a whole bounded sample, and brings only the fitted model to the driver.
+
+    ``fit`` gets the ``index`` and ``value`` arrays as sparse rows, in order of ``doc_id``, and the other columns.
+    """
+    schema = features.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches), to_arrow_schema(schema)).sort_by("doc_id").combine_chunks()
+        index, value = (c.chunk(0) if c.num_chunks else pa.array([], c.type) for c in (table["index"], table["value"]))
+        bounds = index.offsets.to_numpy().astype(np.int64) if len(index) else np.zeros(1, np.int64)
+        rows = SparseRows(index.flatten().to_numpy(), value.flatten().to_numpy(), bounds - bounds[0])
+        rest = {c: table[c].to_numpy() for c in table.column_names if c not in ("index", "value")}
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows, rest))], pa.binary())], ["model"])
+
+    fitted = features.repartition(1).mapInArrow(run, "model binary").first()
+    if fitted is None:
+        empty = {f.name: np.zeros(0) for f in schema if f.name not in ("index", "value")}
+        return fit(SparseRows.stack([]), empty)
+    return pickle.loads(fitted["model"])
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stellate.llm.linear import fit_calibration, fit_logistic, sigmoid
-from stellate.llm.ngrams import FEATURES, WIDTH, bounded_sample, collect_rows, margins, sparse_features
+from stellate.llm.linear import SparseRows, fit_calibration, fit_logistic, sigmoid
+from stellate.llm.ngrams import FEATURES, WIDTH, bounded_sample, fit_in_one_task, margins, sparse_features
 from stellate.llm.words import SHINGLE_WORDS, hash_spans, mix, slices, text_bytes, windows, word_bounds
 
 #: Labelled rows used for fitting and calibration.
@@ -60,13 +60,14 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, rows: int = LABEL
                      pa.array([k for k, _ in found], pa.list_(pa.int32())),
                      pa.array([v for _, v in found], pa.list_(pa.float32()))], ["doc_id", "quality", "index", "value"])
 
-    x, rest = collect_rows(texts.mapInArrow(features, f"doc_id long, quality int, {FEATURES}"))
-    order = np.argsort(rest["doc_id"], kind="stable")
-    x, good = x.take(order), rest["quality"][order] > 0
-    held = mix(rest["doc_id"][order].astype(np.uint64)) % np.uint64(5) == 0
-    weights, bias = fit_logistic(x.take(np.flatnonzero(~held)), good[~held], WIDTH)
-    weights = weights.astype(np.float32)
-    return QualityModel(weights, bias, fit_calibration(x.take(np.flatnonzero(held)).dot(weights) + bias, good[held]))
+    def fit(x: SparseRows, rest: dict[str, np.ndarray]) -> QualityModel:
+        good = rest["quality"] > 0
+        held = mix(rest["doc_id"].astype(np.uint64)) % np.uint64(5) == 0
+        weights, bias = fit_logistic(x.take(np.flatnonzero(~held)), good[~held], WIDTH)
+        at_hand = x.take(np.flatnonzero(held)).dot(weights) + bias
+        return QualityModel(weights.astype(np.float32), bias, fit_calibration(at_hand, good[held]))
+
+    return fit_in_one_task(texts.mapInArrow(features, f"doc_id long, quality int, {FEATURES}"), fit)
 
 
 def _per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -115,6 +115,25 @@ def windows(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(out)
 
 
+def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's runs of ``size`` words, in order, and where each text's begin.
+
+    A text of fewer words, but one at least, is a single shingle.
+    """
+    words, at = batch_words(texts)
+    n = np.diff(at)
+    bounds = np.zeros(len(n) + 1, np.int64)
+    np.cumsum(np.where(n >= size, n - size + 1, n > 0), out=bounds[1:])
+    out = np.zeros(bounds[-1], np.uint64)
+    long = np.repeat(n >= size, np.diff(bounds))
+    place = np.arange(bounds[-1]) + np.repeat(at[:-1] - bounds[:-1], np.diff(bounds))
+    out[long] = windows(words, size)[place[long]]
+    for k in range(1, size):
+        few = n == k
+        out[bounds[:-1][few]] = windows(words, k)[at[:-1][few]] + np.uint64(k)
+    return out, bounds
+
+
 def slices(texts: pa.Array, max_bytes: int = 8 * PIECE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a batch whose texts hold at most ``max_bytes`` together; a longer text comes alone."""
     _, bounds = text_bytes(texts)
