@@ -150,8 +150,10 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, shares: Mapping[str
     members = materialize(memberships(documents, model, F.lit(0)), "memberships")
     rate = fit_rates(members, list(model.priors), shares, least_rate)
     row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    # The outer form: Spark would work out the rate anew, below the scan's filter, to test if a plain explode is empty.
     return (memberships(documents, model, row).select("kept", copies(rate, F.col("kept.doc_id")).alias("n"))
-            .where("n > 0").select("kept", F.explode(F.expr("sequence(1, n)"))).select("kept.*"))
+            .select(F.explode_outer(F.array_repeat("kept", F.col("n"))).alias("kept")).where("kept IS NOT NULL")
+            .select("kept.*"))
 
 
 def trusted_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
