@@ -79,7 +79,8 @@ def fit_calibration(margins: np.ndarray, labels: np.ndarray, steps: int = 50) ->
     labels = np.asarray(labels, np.float64)
     good, bad = labels.sum(), len(labels) - labels.sum()
     target = np.where(labels > 0.5, (good + 1) / (good + 2), 1 / (bad + 2))
-    margins = np.asarray(margins, np.float64).reshape(len(labels), -1)
+    margins = np.asarray(margins, np.float64)
+    margins = margins[:, None] if margins.ndim == 1 else margins
     spread = np.r_[np.maximum(margins.std(axis=0), 1e-6) if len(labels) else np.ones(margins.shape[1]), 1.0]
     x = np.column_stack([margins, np.ones(len(labels))]) / spread
     beta = np.zeros(x.shape[1])
