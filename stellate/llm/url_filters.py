@@ -116,7 +116,7 @@ def filter_urls(pages: DataFrame, host_rules: Mapping[str, str] = HOST_RULES,
                 host, path = split_url(url)
                 rule = host_rule(host, path, paths)
                 pattern = index.match(url) if url and rule is None else None
-                verdict = host_rules[rule] if rule else "block" if pattern else "allow"
+                verdict = host_rules[rule] if rule else "allow" if pattern is None else "block"
                 rows.append((host, path, rule, verdict, pattern))
             columns = zip(*rows, strict=True) if rows else ([],) * 5
             yield pa.RecordBatch.from_arrays([batch["page_id"], *(pa.array(c, pa.string()) for c in columns)],
