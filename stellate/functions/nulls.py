@@ -18,8 +18,8 @@ def nan_to_null(col: Column) -> Column:
 
 
 def missing_to_null(col: Column) -> Column:
-    """Trimmed text, or NULL when it is one of the missing-value tokens."""
-    trimmed = F.trim(col)
+    """Text without outer white space, or NULL when it is one of the missing-value tokens."""
+    trimmed = F.btrim(col, F.lit(" \t\n\x0b\f\r"))
     return F.when(~trimmed.isin(*MISSING_TOKENS), trimmed)
 
 

@@ -12,14 +12,23 @@ TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def parse_number_text(col: Column) -> tuple[Column, Column]:
-    """(value as decimal(38,12), unreadable flag) of an export's text field.
+#: Holds every whole 64-bit number exactly, with as many decimals as fit beside it.
+EXACT = "decimal(38,18)"
+
+
+def parse_number_text(col: Column, target: str) -> tuple[Column, Column]:
+    """(value as ``target``, unreadable flag) of an export's text field.
 
     Outer white space is ignored and the missing-value tokens give NULL. A field
-    that is neither a token nor a number is flagged.
+    that is neither a token nor a number of the type is flagged.
     """
     text = missing_to_null(col)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,12)"))
+    number = F.when(text.rlike(NUMBER_PATTERN), text)
+    if target in ("int", "bigint"):
+        exact = number.try_cast(EXACT)
+        value = F.when(exact == F.floor(exact), exact.try_cast(target))
+    else:
+        value = number.try_cast(target)
     return value, text.isNotNull() & value.isNull()
 
 

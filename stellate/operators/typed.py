@@ -16,7 +16,7 @@ from pyspark.sql.types import (BooleanType, ByteType, DecimalType, DoubleType, F
                                LongType, ShortType, StringType)
 
 from stellate.functions.nulls import missing_to_null
-from stellate.functions.parse import NUMBER_PATTERN
+from stellate.functions.parse import EXACT, parse_number_text
 from stellate.vocabulary import rule_for, suffix_of
 
 REASONS = "_broken_columns"
@@ -34,16 +34,12 @@ class TypedColumn:
 
 
 def _as_decimal(src: Column, dtype) -> tuple[Column, Column, Column]:
-    """(value as decimal(38,12), missing, unreadable) for a numeric or text source."""
-    if isinstance(dtype, StringType):
-        text = missing_to_null(src)
-        value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,12)"))
-        return value, text.isNull(), text.isNotNull() & value.isNull()
+    """(exact value, missing, unreadable) for a numeric source."""
     if isinstance(dtype, (FloatType, DoubleType)):
         clean = F.nanvl(src, F.lit(None).cast("double"))
-        value = clean.try_cast("decimal(38,12)")
+        value = clean.try_cast(EXACT)
         return value, clean.isNull(), clean.isNotNull() & value.isNull()
-    value = src.try_cast("decimal(38,12)")
+    value = src.try_cast(EXACT)
     return value, src.isNull(), src.isNotNull() & value.isNull()
 
 
@@ -51,6 +47,8 @@ def _whole(src: Column, dtype, target: str) -> tuple[Column, Column, Column]:
     if isinstance(dtype, _INTEGRAL):
         value = src.try_cast(target)
         return value, src.isNotNull() & value.isNull(), src.isNull()
+    if isinstance(dtype, StringType):
+        return *parse_number_text(src, target), missing_to_null(src).isNull()
     dec, missing, unreadable = _as_decimal(src, dtype)
     value = F.when(dec == F.floor(dec), dec.try_cast(target))
     return value, unreadable | (dec.isNotNull() & value.isNull()), missing
@@ -61,6 +59,8 @@ def _decimal(src: Column, dtype, target: str) -> tuple[Column, Column, Column]:
         clean = F.nanvl(src, F.lit(None).cast("double"))
         value = clean.try_cast(target)
         return value, clean.isNotNull() & value.isNull(), clean.isNull()
+    if isinstance(dtype, StringType):
+        return *parse_number_text(src, target), missing_to_null(src).isNull()
     dec, missing, unreadable = _as_decimal(src, dtype)
     value = dec.try_cast(target)
     return value, unreadable | (dec.isNotNull() & value.isNull()), missing

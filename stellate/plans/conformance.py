@@ -18,7 +18,8 @@ from stellate.operators.joins import lookup_join
 from stellate.operators.keys import business_key_report
 from stellate.operators.typed import violation_report
 from stellate.plans.base import Sources
-from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, parse_export
+from stellate.session import new_work_path
+from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, parse_stored
 from stellate.sources.tables import DECLARED_SCHEMAS, declared_schema, scan_report
 
 # Load time used by the single-run examples; loads take their own as a parameter.
@@ -305,15 +306,17 @@ SCAN_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
               "sales_staff", "retailer_site_sales", "retailer_site_crm", "retailer_contact"))
 
 
-def read_inventory_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_inventory_csv(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """The inventory export parsed with missing-value tokens; unreadable lines are quarantined."""
-    parsed = parse_export(Sources(spark, source_dir).inventory_levels, INVENTORY_TYPES).valid
+    parsed = parse_stored(Sources(spark, source_dir).inventory_levels, INVENTORY_TYPES,
+                          quarantine or new_work_path(spark, "quarantine/inventory_levels"))
     return parsed.select("INVENTORY_YEAR", "INVENTORY_MONTH", "PRODUCT_NUMBER", "INVENTORY_COUNT")
 
 
-def read_forecast_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_forecast_csv(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """The forecast export parsed with missing-value tokens; unreadable lines are quarantined."""
-    parsed = parse_export(Sources(spark, source_dir).product_forecast, FORECAST_TYPES).valid
+    parsed = parse_stored(Sources(spark, source_dir).product_forecast, FORECAST_TYPES,
+                          quarantine or new_work_path(spark, "quarantine/product_forecast"))
     return parsed.select("PRODUCT_NUMBER", "YEAR", "MONTH", "EXPECTED_VOLUME")
 
 

@@ -174,13 +174,12 @@ def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFr
     parts = []
     for child, column, parent, parent_column in RELATIONS:
         keys = _parent_keys(src, parent, parent_column)
-        rows = src.table(child).select(F.col(column).alias("__fk"))
-        joined = rows.join(keys, F.col("__fk") == F.col("__parent"), "left")
+        per_key = src.table(child).groupBy(F.col(column).alias("__fk")).agg(F.count(F.lit(1)).alias("n"))
+        joined = per_key.join(keys, F.col("__fk") == F.col("__parent"), "left")
+        of = {"rows": F.lit(True), "matched": F.col("__found"),
+              "orphans": F.col("__fk").isNotNull() & F.col("__found").isNull(), "nulls": F.col("__fk").isNull()}
         parts.append(joined.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("__found"), 1)).alias("matched"),
-            F.count(F.when(F.col("__fk").isNotNull() & F.col("__found").isNull(), 1)).alias("orphans"),
-            F.count(F.when(F.col("__fk").isNull(), 1)).alias("nulls"),
+            *(F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).alias(name) for name, which in of.items())
         ).select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
                  F.lit(parent).alias("parent_table"), "rows", "matched", "orphans", "nulls"))
     out = parts[0]

@@ -85,7 +85,7 @@ def retailer_sites(sales_copy: DataFrame, crm_copy: DataFrame) -> DataFrame:
 def retailer_contact_dimension(retailer_contact: DataFrame, sites: DataFrame, country: DataFrame,
                                sales_territory: DataFrame, load_time: dt.datetime,
                                parents: Mapping[str, StarTable] | None = None) -> StarTable:
-    """Contacts with their merged site, country and territory and full name; Retailer link pending."""
+    """Contacts with their merged site, country and territory and full name."""
     flat = _hop(retailer_contact, sites, "RETAILER_SITE_CODE")
     flat = _hop(flat, broadcast_if_small(country), "COUNTRY_CODE")
     flat = _hop(flat, broadcast_if_small(sales_territory), "SALES_TERRITORY_CODE")
@@ -94,17 +94,20 @@ def retailer_contact_dimension(retailer_contact: DataFrame, sites: DataFrame, co
 
 
 def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, load_time: dt.datetime) -> StarTable:
-    """One row per retailer code of the merged sites, placed in the country of its lowest site code."""
-    first_site = (sites.where(F.col("RETAILER_CODE").isNotNull())
-                  .groupBy("RETAILER_CODE")
-                  .agg(F.min(F.struct("RETAILER_SITE_CODE", "COUNTRY_CODE")).alias("s"))
-                  .select("RETAILER_CODE", F.col("s.COUNTRY_CODE").alias("COUNTRY_CODE")))
+    """One row per retailer code of the merged sites, placed in the country of its lowest site with a known one.
+
+    Retailers without such a site have no country.
+    """
     region = broadcast_if_small(region)
     countries = broadcast_if_small(nation.join(region, nation["n_regionkey"] == region["r_regionkey"], "left").select(
         F.col("n_nationkey").cast("bigint").alias("COUNTRY_CODE"), F.col("n_name").alias("COUNTRY_EN"),
         F.col("n_regionkey").cast("bigint").alias("SALES_TERRITORY_CODE"), F.col("r_name").alias("TERRITORY_NAME_EN")))
-    flat = exclude_trial_columns(_hop(first_site, countries, "COUNTRY_CODE"))
-    return build_table(flat, RETAILER, load_time)
+    placed = (sites.where(F.col("RETAILER_CODE").isNotNull()).join(countries, "COUNTRY_CODE", "left")
+              .groupBy("RETAILER_CODE")
+              .agg(F.min_by(F.struct(*countries.columns), F.when(F.col("COUNTRY_EN").isNotNull(), F.col("RETAILER_SITE_CODE")))
+                   .alias("country"))
+              .select("RETAILER_CODE", "country.*"))
+    return build_table(exclude_trial_columns(placed), RETAILER, load_time)
 
 
 def exclude_trial_columns(df: DataFrame) -> DataFrame:
@@ -210,9 +213,12 @@ class StarInputs:
     region: DataFrame
 
 
-def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: int = 6) -> dict[str, StarTable]:
+def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: int = 6,
+                      with_retailers: bool = True) -> dict[str, StarTable]:
     """All fifteen tables built, validated and linked; nothing is written yet.
 
+    Without the Retailer table, the links to it stay pending.
+
     Tables without parents are built concurrently, then the facts that link to them.
     The reconciled site table is validated once and written to the shared folder,
     because two dimensions read it.
@@ -223,8 +229,6 @@ def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: i
         "Sales_Staff": lambda: sales_staff_dimension(inputs.sales_staff, inputs.sales_branch, inputs.country,
                                                      inputs.sales_territory, load_time),
         "Retailer": lambda: retailer_dimension(sites, inputs.nation, inputs.region, load_time),
-        "Retailer_Contact": lambda: retailer_contact_dimension(inputs.retailer_contact, sites, inputs.country,
-                                                               inputs.sales_territory, load_time),
         "Returns": lambda: returns_fact(inputs.returned_item, load_time),
         "Inventory_Level": lambda: inventory_level_fact(inputs.inventory_levels, load_time),
         "Course": lambda: lookup_dimension(inputs.course, COURSE, load_time),
@@ -233,7 +237,11 @@ def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: i
         "Training": lambda: training_fact(inputs.training, load_time),
         "Satisfaction": lambda: satisfaction_fact(inputs.satisfaction, load_time),
     }
+    if not with_retailers:
+        del first["Retailer"]
     out = dict(zip(first, run_concurrently(list(first.values()), max_workers)))
+    out["Retailer_Contact"] = retailer_contact_dimension(inputs.retailer_contact, sites, inputs.country,
+                                                         inputs.sales_territory, load_time, out)
     second = {
         "Orders": lambda: orders_fact(inputs.order_header, inputs.order_method, load_time, out),
         "Order_Details": lambda: order_details_fact(inputs.order_details, load_time, out),
@@ -241,13 +249,13 @@ def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: i
         "Sales_Forecast": lambda: sales_forecast_fact(inputs.product_forecast, load_time, out),
     }
     out.update(zip(second, run_concurrently(list(second.values()), max_workers)))
-    return {spec.name: out[spec.name] for spec in SPECS}
+    return {spec.name: out[spec.name] for spec in SPECS if spec.name in out}
 
 
 def build_star_schema(spark: SparkSession, inputs: StarInputs, load_time: dt.datetime,
-                      target_root: str, max_workers: int = 6) -> dict[str, DataFrame]:
+                      target_root: str, max_workers: int = 6, with_retailers: bool = True) -> dict[str, DataFrame]:
     """Whole load: build and validate all tables, then write each one as a full refresh."""
-    tables = build_star_tables(inputs, load_time, max_workers)
+    tables = build_star_tables(inputs, load_time, max_workers, with_retailers)
     load_id = load_id_for(load_time)
     written = run_concurrently([lambda star=star: write_star_table(spark, target_root, star, load_id)
                                 for star in tables.values()], max_workers)

@@ -14,6 +14,7 @@ from stellate.operators.joins import broadcast_if_small
 from stellate.operators.keys import latest_rows
 from stellate.plans.base import Sources, dated_orders, merged_sites, nation_territories, sales_lines
 from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, parse_export
+from stellate.session import materialize
 
 # The sales lines of the module docstring, for DuckDB over the same source tables.
 SALES_LINES_SQL = """
@@ -316,8 +317,8 @@ def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.0
     Counts are exact: a grouped count is combined map-side, so it is as cheap as a sketch
     here and within any error bound.
     """
-    counts = _lines(Sources(spark, source_dir)).groupBy("PRODUCT_NUMBER").agg(
-        F.count(F.lit(1)).alias("approx_lines"))
+    counts = materialize(_lines(Sources(spark, source_dir)).groupBy("PRODUCT_NUMBER").agg(
+        F.count(F.lit(1)).alias("approx_lines")), "product-lines")
     total = counts.agg(F.sum("approx_lines")).first()[0] or 0
     return counts.where(F.col("approx_lines") >= F.lit(share * total))
 

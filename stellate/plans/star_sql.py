@@ -125,11 +125,12 @@ DIM_RETAILER_SQL = _keyed(
     """SELECT f.RETAILER_CODE AS RETAILER_id, CAST(n.n_nationkey AS BIGINT) AS COUNTRY_id, n.n_name AS COUNTRY_name,
        CAST(n.n_regionkey AS BIGINT) AS SALES_TERRITORY_id, r.r_name AS TERRITORY_name,
        (n.n_name IS NULL OR length(n.n_name) <= 80) AND (r.r_name IS NULL OR length(r.r_name) <= 80) AS ok
-FROM (SELECT RETAILER_CODE, arg_min(COUNTRY_CODE, RETAILER_SITE_CODE) AS COUNTRY_CODE
+FROM (SELECT RETAILER_CODE, arg_min(COUNTRY_CODE, RETAILER_SITE_CODE)
+               FILTER (WHERE COUNTRY_CODE IN (SELECT n_nationkey FROM nation)) AS COUNTRY_CODE
       FROM (SELECT coalesce(s.RETAILER_SITE_CODE, c.RETAILER_SITE_CODE) AS RETAILER_SITE_CODE,
                    coalesce(s.RETAILER_CODE, c.RETAILER_CODE) AS RETAILER_CODE,
                    coalesce(s.COUNTRY_CODE, c.COUNTRY_CODE) AS COUNTRY_CODE
             FROM retailer_site_sales s FULL JOIN retailer_site_crm c ON s.RETAILER_SITE_CODE = c.RETAILER_SITE_CODE)
       WHERE RETAILER_CODE IS NOT NULL GROUP BY 1) f
-JOIN nation n ON f.COUNTRY_CODE = n.n_nationkey LEFT JOIN region r ON n.n_regionkey = r.r_regionkey""",
+LEFT JOIN nation n ON f.COUNTRY_CODE = n.n_nationkey LEFT JOIN region r ON n.n_regionkey = r.r_regionkey""",
     "ok", ["RETAILER_id", "COUNTRY_id", "COUNTRY_name", "SALES_TERRITORY_id", "TERRITORY_name"], "SK_RETAILER_id")

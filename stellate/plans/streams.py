@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stellate.operators.keys import assign_surrogate_key
 from stellate.plans.base import Sources
 from stellate.session import new_work_path
-from stellate.sources.store import StoredTable
 from stellate.streaming.orders import (daily_order_counts, first_extracts_stream, linked_lines_stream,
                                        read_table_stream, upsert_order_stream)
 
@@ -15,17 +14,13 @@ from stellate.streaming.orders import (daily_order_counts, first_extracts_stream
 def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """order_header streamed and upserted into a newest-version-per-order table."""
     target, checkpoint = new_work_path(spark, "orders_latest"), new_work_path(spark, "stream_checkpoint")
-    upsert_order_stream(read_table_stream(spark, source_dir, "order_header", 1, "order_header.parquet"),
-                        target, checkpoint)
-    return StoredTable(spark, target).read()
+    return upsert_order_stream(read_table_stream(spark, source_dir, "order_header"), target, checkpoint)
 
 
 def daily_order_counts_from_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order day: orders first extracted within a week of the order, and later ones."""
     target, checkpoint = new_work_path(spark, "order_first_extracts"), new_work_path(spark, "stream_checkpoint")
-    first_extracts_stream(read_table_stream(spark, source_dir, "order_header", 1, "order_header.parquet"),
-                          target, checkpoint)
-    return daily_order_counts(StoredTable(spark, target).read())
+    return daily_order_counts(first_extracts_stream(read_table_stream(spark, source_dir, "order_header"), target, checkpoint))
 
 
 def order_lines_linked(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,8 +28,7 @@ def order_lines_linked(spark: SparkSession, source_dir: str) -> DataFrame:
     products = assign_surrogate_key(Sources(spark, source_dir).product.select("PRODUCT_NUMBER"), "SK_PRODUCT",
                                     ["PRODUCT_NUMBER"])
     sink, checkpoint = new_work_path(spark, "order_lines"), new_work_path(spark, "stream_checkpoint")
-    linked_lines_stream(read_table_stream(spark, source_dir, "order_details", 1, "order_details.parquet"),
-                        products, sink, checkpoint)
+    linked_lines_stream(read_table_stream(spark, source_dir, "order_details"), products, sink, checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -50,8 +44,8 @@ WITH d AS (SELECT ORDER_NUMBER, EXTRACTED_AT, try_strptime(ORDER_DATE, '%Y-%m-%d
 f AS (SELECT ORDER_NUMBER, min(EXTRACTED_AT) AS first_extracted, arg_min(order_time, EXTRACTED_AT) AS order_time
       FROM d WHERE order_time IS NOT NULL GROUP BY 1)
 SELECT CAST(order_time AS DATE) AS order_day,
-       count(*) FILTER (WHERE date_diff('second', order_time, first_extracted) <= 604800) AS on_time_orders,
-       count(*) FILTER (WHERE date_diff('second', order_time, first_extracted) > 604800) AS late_orders
+       count(*) FILTER (WHERE first_extracted <= order_time + INTERVAL 7 DAY) AS on_time_orders,
+       count(*) FILTER (WHERE first_extracted > order_time + INTERVAL 7 DAY) AS late_orders
 FROM f GROUP BY 1
 """
 

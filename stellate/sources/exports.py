@@ -32,6 +32,13 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
             .option("mode", "PERMISSIVE").option("nullValue", None).csv(path))
 
 
+def parse_stored(df: DataFrame, types: Mapping[str, str], quarantine: str) -> DataFrame:
+    """The typed rows of an all-text export; lines that do not parse are written to ``quarantine``."""
+    parsed = parse_export(df, types)
+    parsed.quarantine.write.mode("errorifexists").parquet(quarantine)
+    return parsed.valid
+
+
 def parse_export(df: DataFrame, types: Mapping[str, str]) -> TypedLoad:
     """Typed rows and quarantined lines of an all-text export.
 
@@ -40,14 +47,9 @@ def parse_export(df: DataFrame, types: Mapping[str, str]) -> TypedLoad:
     """
     typed, broken = [], []
     for name, target in types.items():
-        value, unreadable = parse_number_text(F.col(f"`{name}`"))
-        cast = value.try_cast(target) if target != "double" else value.cast("double")
-        if target in ("int", "bigint"):
-            bad = unreadable | (value.isNotNull() & ((value != F.floor(value)) | cast.isNull()))
-        else:
-            bad = unreadable
-        typed.append((name, F.when(~bad, cast)))
-        broken.append(F.when(bad, F.lit(name)))
+        value, unreadable = parse_number_text(F.col(f"`{name}`"), target)
+        typed.append((name, value))
+        broken.append(F.when(unreadable, F.lit(name)))
     reasons = F.filter(F.array(*broken), lambda x: x.isNotNull())
     checked = df.select(*[v.alias(n) for n, v in typed],
                         *[F.col(f"`{n}`").alias(f"__source_{i}") for i, n in enumerate(types)],

@@ -18,14 +18,17 @@ from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType,
 from stellate.vocabulary import SUFFIX_RULES
 
 
-def jdbc_type(name: str, dtype) -> str:
-    """The database column type for a stored column (VARCHAR(n) where the suffix caps length)."""
+def jdbc_type(name: str, dtype) -> str | None:
+    """The database column type for a stored column, or None where the database's own default serves: long text.
+
+    Only names that Spark's schema parser knows may be passed on, so floating-point columns are DOUBLE.
+    """
     suffix = name.rsplit("_", 1)[-1] if "_" in name else ""
     rule = SUFFIX_RULES.get(suffix)
     if isinstance(dtype, StringType):
         if rule is not None and rule.max_length is not None:
             return f"VARCHAR({rule.max_length})"
-        return "CLOB"
+        return None
     if isinstance(dtype, LongType):
         return "BIGINT"
     if isinstance(dtype, IntegerType):
@@ -36,11 +39,13 @@ def jdbc_type(name: str, dtype) -> str:
         return "BOOLEAN"
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
         return "TIMESTAMP"
-    return "DOUBLE PRECISION"
+    return "DOUBLE"
 
 
 def column_types(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {jdbc_type(f.name, f.dataType)}" for f in df.schema.fields)
+    """The column types to set when a table is created, for the columns that need one."""
+    typed = ((f.name, jdbc_type(f.name, f.dataType)) for f in df.schema.fields)
+    return ", ".join(f"`{name}` {kind}" for name, kind in typed if kind)
 
 
 def publish_plan(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,7 +54,7 @@ def publish_plan(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(i + 1).alias("position"),
                                   F.lit(f.name).alias("column_name"),
-                                  F.lit(jdbc_type(f.name, f.dataType)).alias("jdbc_type"))
+                                  F.lit(jdbc_type(f.name, f.dataType)).cast("string").alias("jdbc_type"))
                          for i, f in enumerate(df.schema.fields)])
         counted = df.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.inline(rows), "rows"))
@@ -81,7 +86,7 @@ def publish_table(spark: SparkSession, df: DataFrame, url: str, table: str, prop
         if exists:
             stmt.executeUpdate(f"DELETE FROM {table}")
         else:
-            stmt.executeUpdate(f"CREATE TABLE {table} ({column_types(df)})")
+            stmt.executeUpdate(f"CREATE TABLE {table} AS SELECT * FROM {staging} WHERE 1 = 0")
         stmt.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
         conn.commit()
         stmt.executeUpdate(f"DROP TABLE {staging}")

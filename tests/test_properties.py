@@ -30,12 +30,12 @@ def test_late_parents_resolve_and_resolved_links_stay(spark):
     before = {(r.SALES_STAFF_id, r.SK_SALES_STAFF_id): r.SK_MANAGER_id for r in stored.collect()}
     assert before[(30, 3)] == 0 and before[(20, 2)] == 1 and before[(40, 4)] == 4 and before[(10, 1)] is None
     relinked = loads.relink_table(spark, source, target, "MANAGER_id", "SK_MANAGER_id", "SALES_STAFF_id",
-                                  "SK_SALES_STAFF_id")
+                                  "SK_SALES_STAFF_id", "first")
     after = {(r.SALES_STAFF_id, r.SK_SALES_STAFF_id): r.SK_MANAGER_id for r in relinked.collect()}
     key_99 = next(sk for (code, sk) in after if code == 99)
     assert after[(30, 3)] == key_99
     assert after[(20, 2)] == 1
     again = loads.relink_table(spark, target, new_work_path(spark, "again"), "MANAGER_id", "SK_MANAGER_id",
-                               "SALES_STAFF_id", "SK_SALES_STAFF_id")
+                               "SALES_STAFF_id", "SK_SALES_STAFF_id", "second")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, relinked.collect()))
     assert relinked.where(F.col("SK_MANAGER_id").isNull()).count() == 2
