@@ -36,6 +36,12 @@ class Sources:
         return self.table(name)
 
 
+def codes(code_list: DataFrame, name: str, **columns: str) -> DataFrame:
+    """One row per code of the list ``name``, with the given columns (new name = source column)."""
+    rows = code_list.where((F.col("LIST") == name) & F.col("CODE").isNotNull())
+    return latest_rows(rows, "CODE", []).select(*(F.col(source).alias(new) for new, source in columns.items()))
+
+
 def newest_orders(order_header: DataFrame) -> DataFrame:
     """One row per ORDER_NUMBER: its latest-extracted version."""
     return latest_rows(order_header, "ORDER_NUMBER", ["EXTRACTED_AT"])

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.operators.components import connected_components
 from stellate.operators.keys import assign_surrogate_key
 from stellate.operators.links import link_self, link_surrogate
 from stellate.operators.reconcile import reconcile_tables
 from stellate.plans.base import Sources
+from stellate.plans.reports import name_keys
+from stellate.session import materialize
 
 STAFF_ORDER = ["SALES_STAFF_CODE", "EXTRACTED_AT", "MANAGER_CODE"]
 
@@ -111,3 +114,32 @@ SELECT coalesce(s.RETAILER_SITE_CODE, c.RETAILER_SITE_CODE) AS RETAILER_SITE_COD
        coalesce(s.ACTIVE_INDICATOR, c.ACTIVE_INDICATOR) AS ACTIVE_INDICATOR
 FROM retailer_site_sales s FULL JOIN retailer_site_crm c ON s.RETAILER_SITE_CODE = c.RETAILER_SITE_CODE
 """
+
+
+def same_office_groups(headquarters: DataFrame) -> DataFrame:
+    """``RETAILER_CODEMR`` and ``group_code``, the lowest code of the same office.
+
+    Offices are the same if their phones have equal digits, or if name, postal zone and country are equal; sameness
+    carries over from one to the next. Names are compared regardless of spacing, case and Unicode variants.
+    """
+    digits = F.nullif(F.regexp_replace("PHONE", "[^0-9]", ""), F.lit(""))
+    place = F.when(F.col("RETAILER_NAME").isNotNull() & F.col("POSTAL_ZONE").isNotNull() & F.col("COUNTRY_CODE").isNotNull(),
+                   F.struct(name_keys("RETAILER_NAME").alias("name"), "POSTAL_ZONE", "COUNTRY_CODE"))
+    offices = headquarters.where("RETAILER_CODEMR IS NOT NULL").select(
+        "RETAILER_CODEMR", digits.alias("phone"), place.alias("place"))
+    links = offices.select("RETAILER_CODEMR", F.col("RETAILER_CODEMR").alias("same"))
+    for sign in ("phone", "place"):
+        least = offices.where(F.col(sign).isNotNull()).groupBy(sign).agg(F.min("RETAILER_CODEMR").alias("same"))
+        links = links.unionByName(offices.join(least, sign).select("RETAILER_CODEMR", "same"))
+    return connected_components(links, "RETAILER_CODEMR", "same").select(
+        F.col("node").alias("RETAILER_CODEMR"), F.col("component").alias("group_code"))
+
+
+def duplicate_retailer_headquarters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each headquarters with its group of same offices, the group's size, and the retailers that belong to it."""
+    src = Sources(spark, source_dir)
+    offices = materialize(same_office_groups(src.retailer_headquarters), "offices")
+    retailers = src.retailer.groupBy("RETAILER_CODEMR").agg(F.count("*").alias("n"))
+    sizes = (offices.join(retailers, "RETAILER_CODEMR", "left").groupBy("group_code")
+             .agg(F.count("*").alias("offices"), F.coalesce(F.sum("n"), F.lit(0)).alias("retailers")))
+    return offices.join(sizes, "group_code").select("RETAILER_CODEMR", "group_code", "offices", "retailers")

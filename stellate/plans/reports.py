@@ -70,6 +70,26 @@ FROM (SELECT DISTINCT ON (SALES_STAFF_CODE, EXTRACTED_AT) * FROM sales_staff)
 """
 
 
+def orders_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct version of an order header with the period in which it was current."""
+    versions = latest_rows(Sources(spark, source_dir).order_header, ["ORDER_NUMBER", "EXTRACTED_AT"], [])
+    nxt = F.lead("EXTRACTED_AT").over(Window.partitionBy("ORDER_NUMBER").orderBy("EXTRACTED_AT"))
+    return versions.select(
+        "ORDER_NUMBER", F.col("EXTRACTED_AT").alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
+        "RETAILER_NAME", "RETAILER_SITE_CODE", "RETAILER_CONTACT_CODE", "SALES_STAFF_CODE", "SALES_BRANCH_CODE",
+        "ORDER_DATE", "ORDER_METHOD_CODE")
+
+
+ORDERS_SCD2_HISTORY_SQL = """
+SELECT o.ORDER_NUMBER, o.EXTRACTED_AT AS valid_from, min(n.EXTRACTED_AT) AS valid_to, count(n.EXTRACTED_AT) = 0 AS is_current,
+       o.RETAILER_NAME, o.RETAILER_SITE_CODE, o.RETAILER_CONTACT_CODE, o.SALES_STAFF_CODE, o.SALES_BRANCH_CODE,
+       o.ORDER_DATE, o.ORDER_METHOD_CODE
+FROM (SELECT DISTINCT * FROM order_header) o
+LEFT JOIN order_header n ON n.ORDER_NUMBER = o.ORDER_NUMBER AND n.EXTRACTED_AT > o.EXTRACTED_AT
+GROUP BY ALL
+"""
+
+
 def late_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose first extract came more than a week after the order time."""
     header = Sources(spark, source_dir).order_header.withColumn("order_time", parse_order_time(F.col("ORDER_DATE")))
@@ -240,7 +260,7 @@ def name_key(text: str | None) -> str | None:
 
 
 @F.pandas_udf(StringType())
-def _name_keys(names: pd.Series) -> pd.Series:
+def name_keys(names: pd.Series) -> pd.Series:
     return names.map(name_key)
 
 
@@ -252,7 +272,7 @@ def conform_retailer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     names = (Sources(spark, source_dir).order_header.where(F.col("RETAILER_NAME").isNotNull())
              .groupBy("RETAILER_NAME").agg(F.count(F.lit(1)).alias("n")))
-    keyed = names.withColumn("name_key", _name_keys("RETAILER_NAME"))
+    keyed = names.withColumn("name_key", name_keys("RETAILER_NAME"))
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("RETAILER_NAME").alias("raw")))
     return keyed.groupBy("name_key").agg(
         best["raw"].alias("display_name"), F.count(F.lit(1)).alias("variants"),

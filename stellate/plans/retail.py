@@ -20,7 +20,8 @@ from stellate.functions.names import full_name
 from stellate.operators.conform import drop_columns_strict, rename_columns
 from stellate.operators.joins import broadcast_if_small, lookup_join
 from stellate.operators.reconcile import reconcile_tables
-from stellate.plans.base import Sources
+from stellate.operators.keys import latest_rows
+from stellate.plans.base import Sources, codes
 from stellate.plans.star import Link, StarTable, TableSpec, build_table
 from stellate.session import materialize, new_work_path, run_concurrently
 from stellate.sources.store import StoredTable
@@ -34,6 +35,7 @@ SALES_FORECAST = TableSpec("Sales_Forecast", 4, links=(Link("PRODUCT_id", "Produ
 INVENTORY_LEVEL = TableSpec("Inventory_Level", 4, required=("PRODUCT_id",))
 RETAILER_CONTACT = TableSpec("Retailer_Contact", 24, "RETAILER_CONTACT_id", links=(Link("RETAILER_id", "Retailer"),))
 RETAILER = TableSpec("Retailer", 5, "RETAILER_id")
+FULL_RETAILER = TableSpec("Retailer", 22, "RETAILER_id")
 ORDERS = TableSpec("Orders", 7, "ORDER_TABLE_id",
                    links=(Link("RETAILER_CONTACT_id", "Retailer_Contact"), Link("SALES_STAFF_id", "Sales_Staff")),
                    exclude=("RETAILER_SITE_id", "SALES_BRANCH_id"))
@@ -110,6 +112,33 @@ def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, l
     return build_table(exclude_trial_columns(placed), RETAILER, load_time)
 
 
+def full_retailer_dimension(retailer: DataFrame, headquarters: DataFrame, code_list: DataFrame,
+                            load_time: dt.datetime) -> tuple[StarTable, DataFrame]:
+    """Retailers with their headquarters, type, segment, country and territory.
+
+    Also returns the retailers that lack one of these, with the names of the missing lookups.
+    """
+    lookups = {
+        "RETAILER_CODEMR": latest_rows(exclude_trial_columns(headquarters), "RETAILER_CODEMR", []),
+        "RETAILER_TYPE_CODE": codes(code_list, "retailer_type", RETAILER_TYPE_CODE="CODE", RETAILER_TYPE_EN="NAME"),
+        "SEGMENT_CODE": codes(code_list, "retailer_segment", SEGMENT_CODE="CODE", SEGMENT_LANGUAGE_code="LANGUAGE"),
+        "COUNTRY_CODE": codes(code_list, "country", COUNTRY_CODE="CODE", COUNTRY_EN="NAME", COUNTRY_LANGUAGE_code="LANGUAGE",
+                              CURRENCY_NAME="CURRENCY_NAME", FLAG_IMAGE="FLAG_IMAGE",
+                              SALES_TERRITORY_CODE="SALES_TERRITORY_CODE"),
+        "SALES_TERRITORY_CODE": codes(code_list, "sales_territory", SALES_TERRITORY_CODE="CODE", TERRITORY_NAME_EN="NAME"),
+    }
+    own = exclude_trial_columns(retailer)
+    flat, columns = own, list(own.columns)
+    for key, lookup in lookups.items():
+        flat = flat.join(lookup.withColumn(f"found {key}", F.lit(True)), key, "left")
+        columns += [c for c in lookup.columns if c != key]
+    missing = F.filter(F.array(*(F.when(F.col(f"found {k}").isNull(), F.lit(k)) for k in lookups)), lambda k: k.isNotNull())
+    flat = materialize(flat.select(*columns, missing.alias("missing lookups")), "retailers")
+    complete = flat.where(F.size("missing lookups") == 0).drop("missing lookups")
+    return (build_table(complete, FULL_RETAILER, load_time),
+            flat.where(F.size("missing lookups") > 0).select(*own.columns, F.col("missing lookups").alias("missing_lookups")))
+
+
 def exclude_trial_columns(df: DataFrame) -> DataFrame:
     """Drops the sources' experimental TRIAL* columns wherever they appear."""
     return df.select(*[F.col(f"`{c}`") for c in df.columns if not c.startswith("TRIAL")])
@@ -312,6 +341,15 @@ def dim_retailer(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write(spark, retailer_dimension(sites, src.nation, src.region, DEFAULT_LOAD_TIME))
 
 
+def load_retailer_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The whole Retailer dimension, written and read back; retailers without a lookup row are written beside it."""
+    src, root = Sources(spark, source_dir), target or new_work_path(spark, "star")
+    star, incomplete = full_retailer_dimension(src.retailer, src.retailer_headquarters, src.code_list, DEFAULT_LOAD_TIME)
+    load_id = load_id_for(DEFAULT_LOAD_TIME)
+    StoredTable(spark, f"{root}/_quarantine/Retailer_lookups").load(incomplete, load_id, "refresh")
+    return write_star_table(spark, root, star, load_id)
+
+
 def fact_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Order_Details fact linked to this run's Product dimension, written and read back."""
     src = Sources(spark, source_dir)

@@ -134,3 +134,27 @@ FROM (SELECT RETAILER_CODE, arg_min(COUNTRY_CODE, RETAILER_SITE_CODE)
       WHERE RETAILER_CODE IS NOT NULL GROUP BY 1) f
 LEFT JOIN nation n ON f.COUNTRY_CODE = n.n_nationkey LEFT JOIN region r ON n.n_regionkey = r.r_regionkey""",
     "ok", ["RETAILER_id", "COUNTRY_id", "COUNTRY_name", "SALES_TERRITORY_id", "TERRITORY_name"], "SK_RETAILER_id")
+
+_FULL_RETAILER = {
+    "RETAILER_id": "r.RETAILER_CODE", "RETAILER_MR_id": "r.RETAILER_CODEMR", "COMPANY_name": "r.COMPANY_NAME",
+    "RETAILER_TYPE_id": "r.RETAILER_TYPE_CODE", "RETAILER_name": "h.RETAILER_NAME", "ADDRESS1_address": "h.ADDRESS1",
+    "ADDRESS2_address": "h.ADDRESS2", "CITY_name": "h.CITY", "REGION_name": "h.REGION", "POSTAL_ZONE_code": "h.POSTAL_ZONE",
+    "COUNTRY_id": "h.COUNTRY_CODE", "PHONE_phone": "h.PHONE", "FAX_phone": "h.FAX",
+    "SEGMENT_code": "CAST(h.SEGMENT_CODE AS VARCHAR)", "RETAILER_TYPE_name": "t.NAME", "SEGMENT_LANGUAGE_code": "s.LANGUAGE",
+    "COUNTRY_name": "c.NAME", "COUNTRY_LANGUAGE_code": "c.LANGUAGE", "CURRENCY_name": "c.CURRENCY_NAME",
+    "FLAG_image": "c.FLAG_IMAGE", "SALES_TERRITORY_id": "c.SALES_TERRITORY_CODE", "TERRITORY_name": "y.NAME"}
+_CAPS = {"name": 80, "address": 80, "image": 60, "code": 40, "phone": 30}
+
+
+def _list(name: str) -> str:
+    return f"(SELECT DISTINCT * FROM code_list WHERE LIST = '{name}')"
+
+
+LOAD_RETAILER_DIMENSION_SQL = _keyed(
+    "SELECT " + ", ".join(f"{source} AS {name}" for name, source in _FULL_RETAILER.items()) + ", "
+    + " AND ".join(_short(source, _CAPS[name.rsplit("_", 1)[1]]) for name, source in _FULL_RETAILER.items()
+                   if name.rsplit("_", 1)[1] in _CAPS) + f""" AS ok
+FROM retailer r JOIN (SELECT DISTINCT * FROM retailer_headquarters) h ON r.RETAILER_CODEMR = h.RETAILER_CODEMR
+JOIN {_list('retailer_type')} t ON r.RETAILER_TYPE_CODE = t.CODE JOIN {_list('retailer_segment')} s ON h.SEGMENT_CODE = s.CODE
+JOIN {_list('country')} c ON h.COUNTRY_CODE = c.CODE JOIN {_list('sales_territory')} y ON c.SALES_TERRITORY_CODE = y.CODE""",
+    "ok", list(_FULL_RETAILER), "SK_RETAILER_id")

@@ -43,6 +43,13 @@ DECLARED_SCHEMAS: dict[str, str] = {
     "inventory_levels": "INVENTORY_YEAR string, INVENTORY_MONTH string, PRODUCT_NUMBER string, "
                         "INVENTORY_COUNT string",
     "product_forecast": "PRODUCT_NUMBER string, YEAR string, MONTH string, EXPECTED_VOLUME string",
+    "retailer": "RETAILER_CODE bigint, RETAILER_CODEMR bigint, COMPANY_NAME string, RETAILER_TYPE_CODE bigint",
+    "retailer_headquarters": "RETAILER_CODEMR bigint, RETAILER_NAME string, ADDRESS1 string, ADDRESS2 string, "
+                             "CITY string, REGION string, POSTAL_ZONE string, COUNTRY_CODE bigint, PHONE string, "
+                             "FAX string, SEGMENT_CODE bigint",
+    "code_list": "LIST string, CODE bigint, NAME string, LANGUAGE string, CURRENCY_NAME string, FLAG_IMAGE string, "
+                 "SALES_TERRITORY_CODE bigint",
+    "staff_record": "YEAR bigint, SALES_STAFF_CODE bigint, LIST string, CODE bigint",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "region": "r_regionkey int, r_name string",
 }

@@ -2,6 +2,7 @@ import datetime as dt
 
 from stellate.operators.keys import assign_surrogate_key, latest_rows
 from stellate.operators.links import link_self, link_surrogate, relink_pending
+from stellate.plans.linking import duplicate_retailer_headquarters, same_office_groups
 
 
 def _plain(rows):
@@ -49,3 +50,23 @@ def test_link_keeps_row_count_and_relink(spark):
     assert sorted(map(tuple, once.collect())) == [(1, 7, 1), (2, 8, 9), (3, None, None)]
     twice = relink_pending(once, "fk", "SK_fk", late, "code", "SK", newest_by="Timestamp")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_same_offices_over_several_steps(spark):
+    """Made-up offices: 1-2 by phone, 2-3 by name and place, 4 and 5 alike but in different zones, 6 without anything."""
+    rows = [(1, "Aa", "z", 1, "+1 (2) 3"), (2, "Stra\u00dfe  X", "z", 1, "123"), (3, " STRASSE x", "z", 1, None), (4, "B", "y", 1, "-"),
+            (5, "B", None, 1, ""), (6, None, None, None, None), (7, "b ", "y", 1, "77")]
+    df = spark.createDataFrame(rows, "RETAILER_CODEMR long, RETAILER_NAME string, POSTAL_ZONE string, COUNTRY_CODE long, PHONE string")
+    groups = {r.RETAILER_CODEMR: r.group_code for r in same_office_groups(df.union(df)).collect()}
+    assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 7: 4, 5: 5, 6: 6}
+
+
+def test_every_office_is_listed_once_with_its_retailers(spark, sf001):
+    rows = duplicate_retailer_headquarters(spark, sf001).collect()
+    offices = {r.RETAILER_CODEMR for r in spark.read.parquet(f"{sf001}/retailer_headquarters.parquet").collect()}
+    assert len(rows) == len(offices) and {r.RETAILER_CODEMR for r in rows} == offices
+    by_group = {r.group_code: r for r in rows}
+    assert sum(r.offices for r in by_group.values()) == len(offices)
+    owned = spark.read.parquet(f"{sf001}/retailer.parquet").where("RETAILER_CODEMR IS NOT NULL").collect()
+    assert sum(r.retailers for r in by_group.values()) == sum(r.RETAILER_CODEMR in offices for r in owned)
+    assert len(by_group) < len(rows)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stellate.plans import conformance, entry, linking, reports, retail, sales, staff, star_sql, streams
+from stellate.plans import conformance, entry, insights, linking, reports, retail, sales, staff, star_sql, streams
 from tests.sql_check import assert_same
 
 CASES = {
@@ -61,6 +61,11 @@ CASES = {
     "fact_returns": (retail.fact_returns, star_sql.FACT_RETURNS_SQL),
     "fact_inventory_level": (retail.fact_inventory_level, star_sql.FACT_INVENTORY_LEVEL_SQL),
     "fact_sales_forecast": (retail.fact_sales_forecast, star_sql.FACT_SALES_FORECAST_SQL),
+    "load_retailer_dimension": (retail.load_retailer_dimension, star_sql.LOAD_RETAILER_DIMENSION_SQL),
+    "orders_scd2_history": (reports.orders_scd2_history, reports.ORDERS_SCD2_HISTORY_SQL),
+    "products_bought_together": (insights.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "sales_cube": (insights.sales_cube, insights.SALES_CUBE_SQL),
+    "revenue_by_branch_at_sale": (insights.revenue_by_branch_at_sale, insights.REVENUE_BY_BRANCH_AT_SALE_SQL),
 }
 
 
@@ -73,7 +78,8 @@ def test_query_matches_sql(spark, sf001, name):
 ODD_SAFE = ["monthly_product_sales", "dedupe_order_details", "dedupe_order_versions", "pricing_anomalies",
             "referential_integrity_report", "link_order_details_product", "staff_management_levels",
             "late_orders_report", "check_business_key", "read_inventory_csv", "dim_product", "fact_order_details",
-            "fact_inventory_level", "fact_sales_forecast", "cast_by_suffix_report"]
+            "fact_inventory_level", "fact_sales_forecast", "cast_by_suffix_report", "load_retailer_dimension",
+            "orders_scd2_history", "products_bought_together", "sales_cube", "revenue_by_branch_at_sale"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
