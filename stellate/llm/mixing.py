@@ -82,6 +82,9 @@ def fit_rates(members: DataFrame, domains: list[str], shares: Mapping[str, float
     ``members`` also has ``tokens``. With ``least_rate`` 0 the corpus keeps its size. A higher one is the least rate of
     any document; the corpus then grows until no domain has to shrink below it. Domains without a share get none,
     shares of domains without tokens are left unmet.
+
+    Each step follows the gradient of the squared misses and projects the rates onto the allowed ones. The gradients are
+    summed before the projection (the lazy form), so a handful of numbers is all that passes from step to step.
     """
     part = [F.get("membership", F.lit(d)) for d in range(len(domains))]
 
@@ -95,13 +98,13 @@ def fit_rates(members: DataFrame, domains: list[str], shares: Mapping[str, float
         return F.lit(1.0)
     share = [shares.get(d, 0.0) / given for d in domains]
     size = max([sum(base), *(least_rate * b / s for b, s in zip(base, share, strict=True) if s > 0)])
-    rate, now = F.lit(1.0), base
+    pull, rate, now = [0.0] * len(domains), F.lit(1.0), base
     for _ in range(STEPS):
-        pull = [(size * s - n) / b if b > 0 else 0.0 for s, n, b in zip(share, now, base, strict=True)]
-        if max(map(abs, (size * s - n if b > 0 else 0.0 for s, n, b in zip(share, now, base, strict=True)))) \
-                <= CLOSE_ENOUGH * size:
+        missing = [size * s - n if b > 0 else 0.0 for s, n, b in zip(share, now, base, strict=True)]
+        if max(map(abs, missing)) <= CLOSE_ENOUGH * size:
             break
-        rate = F.greatest(F.lit(least_rate), reduce(lambda r, x: r + x[0] * F.lit(x[1]), zip(part, pull, strict=True), rate))
+        pull = [p + m / b if b > 0 else 0.0 for p, m, b in zip(pull, missing, base, strict=True)]
+        rate = F.greatest(F.lit(least_rate), reduce(lambda r, x: r + x[0] * F.lit(x[1]), zip(part, pull, strict=True), F.lit(1.0)))
         now = totals(rate)
     return rate
 
