@@ -1,4 +1,4 @@
-"""Lookup joins and snowflake flattening.
+"""Lookup joins.
 
 A lookup join is an inner equi-join on one shared name. Names that both sides carry
 besides the key are kept with side suffixes; an output-name clash fails before the
@@ -7,9 +7,6 @@ plan runs. Fixed lookup tables are broadcast only after their size is checked.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,29 +53,3 @@ def lookup_join(left: DataFrame, right: DataFrame, on: str, null_safe: bool = Tr
     cols = [F.col(f"`{n}`") for n in lnames]
     cols.insert(position, key.alias(on))
     return joined.select(*cols, *[F.col(f"`{n}`") for n in rnames])
-
-
-@dataclass(frozen=True)
-class Hop:
-    """One step of a flattening: join ``table`` on ``on``, then rename and drop columns."""
-
-    table: DataFrame
-    on: str
-    rename: Mapping[str, str] = field(default_factory=dict)
-    drop: Sequence[str] = ()
-    null_safe: bool = False
-    key_first: bool = False
-
-
-def flatten_snowflake(base: DataFrame, hops: Sequence[Hop]) -> DataFrame:
-    """Folds lookup joins into one lazy plan, with renames and exclusions between hops."""
-    from stellate.operators.conform import exclude_columns, rename_columns
-
-    out = base
-    for hop in hops:
-        out = lookup_join(out, hop.table, hop.on, null_safe=hop.null_safe, key_first=hop.key_first)
-        if hop.rename:
-            out = rename_columns(out, hop.rename)
-        if hop.drop:
-            out = exclude_columns(out, hop.drop)
-    return out

@@ -76,11 +76,3 @@ def business_key_report(df: DataFrame, key: str, table_name: str, text_tokens: b
         F.count(F.when(F.col("k").isNotNull() & (F.col("n") > 1), 1)).cast("bigint").alias("repeated_keys"),
     ).select(F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "null_keys",
              "repeated_keys", (F.col("null_keys") == 0).alias("passes"))
-
-
-def check_business_key(df: DataFrame, key: str, table_name: str = "table") -> DataFrame:
-    """Raises BusinessKeyError when ``key`` holds NULLs; repeated keys are allowed."""
-    nulls = df.where(F.col(f"`{key}`").isNull()).limit(1).count()
-    if nulls:
-        raise BusinessKeyError(f"{table_name}: business key {key} holds NULL values")
-    return df

@@ -10,9 +10,6 @@ size is small and otherwise runs a sort-merge join with skew splitting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +17,6 @@ _KEY = "__parent_key"
 _SK = "__parent_sk"
 
 
-@dataclass(frozen=True)
-class LinkSpec:
-    """Link ``column`` of a child to ``parent_column`` of a parent table (the same table when None)."""
-
-    column: str
-    parent: str | None = None
-    parent_column: str | None = None
-    name: str | None = None
-
-    @property
-    def link_name(self) -> str:
-        return self.name or f"SK_{self.column}"
-
-
 def parent_keys(parent: DataFrame, business_key: str, surrogate_key: str,
                 newest_by: str | None = None) -> DataFrame:
     """(business key, surrogate key) with one row per business key.
@@ -70,27 +53,6 @@ def link_self(df: DataFrame, column: str, business_key: str, surrogate_key: str,
     return link_surrogate(df, column, df, business_key, surrogate_key, link_name, newest_by)
 
 
-def link_many(child: DataFrame, links: Sequence[tuple[LinkSpec, DataFrame, str, str]],
-              self_key: tuple[str, str] | None = None) -> DataFrame:
-    """Applies several links in one plan.
-
-    ``links`` holds (spec, parent table, parent business key, parent surrogate key);
-    a spec without a parent links within ``child`` using ``self_key`` (business, surrogate).
-    A link named like an existing non-link column fails.
-    """
-    out = child
-    for spec, parent, bk, sk in links:
-        if spec.link_name in child.columns and not spec.link_name.startswith("SK_"):
-            raise ValueError(f"link {spec.link_name!r} clashes with a column")
-        if spec.parent is None and parent is None:
-            if self_key is None:
-                raise ValueError("a self link needs the table's business and surrogate key")
-            bk, sk = self_key
-            parent = child
-        out = link_surrogate(out, spec.column, parent, bk, sk, spec.link_name)
-    return out
-
-
 def relink_pending(df: DataFrame, column: str, link_name: str, parent: DataFrame, business_key: str,
                    surrogate_key: str, newest_by: str | None = None) -> DataFrame:
     """Sets again only links equal to 0; resolved (above 0) and NULL links never move.

@@ -102,7 +102,7 @@ def reconcile_tables(left: DataFrame, right: DataFrame, key: str, validate: bool
             raise ReconcileError(f"key {key} is repeated within a copy")
         for i, c in enumerate(shared):
             if checks[f"c{i}"]:
-                raise ReconcileError(f"Merge failed due to conflict in column '{c}'")
+                raise ReconcileError(f"the two copies give different values of {c} for the same {key}")
     ltype = left.schema[key].dataType
     out = [F.coalesce(F.col("l__key"), F.col("r__key")).cast(ltype).alias(key)]
     for c in left.columns:

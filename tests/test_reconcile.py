@@ -3,28 +3,28 @@ import pytest
 from stellate.operators.reconcile import ReconcileError, find_conflicts, reconcile_tables
 
 
-def _frames(spark, left2=("X", "Y", "Z")):
-    left = spark.createDataFrame([("A", 1, left2[0]), ("B", 2, left2[1]), ("C", 3, left2[2])],
-                                 "CODE string, Column1 long, Column2 string")
-    right = spark.createDataFrame([("B", "Y", True), ("C", "Z", False), ("D", "W", True)],
-                                  "CODE string, Column2 string, Column3 boolean")
-    return left, right
+def _frames(spark, towns=("Bergen", "Turku", None)):
+    """Made-up retailer sites in a sales copy and a CRM copy."""
+    sales = spark.createDataFrame([(11, 900, towns[0]), (12, 901, towns[1]), (15, None, towns[2])],
+                                  "SITE long, RETAILER long, CITY string")
+    crm = spark.createDataFrame([(12, "Turku", 0), (15, "Malmo", 1), (19, None, 1)], "SITE long, CITY string, ACTIVE int")
+    return sales, crm
 
 
-def test_merge_example(spark):
-    left, right = _frames(spark)
-    out = reconcile_tables(left, right, "CODE")
-    assert out.columns == ["CODE", "Column1", "Column2", "Column3"]
-    assert sorted(map(tuple, out.collect())) == [
-        ("A", 1, "X", None), ("B", 2, "Y", True), ("C", 3, "Z", False), ("D", None, "W", True)]
+def test_each_copy_fills_the_gaps_of_the_other(spark):
+    sales, crm = _frames(spark)
+    out = reconcile_tables(sales, crm, "SITE")
+    assert out.columns == ["SITE", "RETAILER", "CITY", "ACTIVE"]
+    assert {r.SITE: tuple(r)[1:] for r in out.collect()} == {
+        11: (900, "Bergen", None), 12: (901, "Turku", 0), 15: (None, "Malmo", 1), 19: (None, None, 1)}
 
 
-def test_merge_conflict(spark):
-    left, right = _frames(spark, ("J", "K", "L"))
-    with pytest.raises(ValueError, match="Column2"):
-        reconcile_tables(left, right, "CODE")
-    cells = sorted(map(tuple, find_conflicts(left, right, "CODE").collect()))
-    assert cells == [("B", "Column2", "K", "Y"), ("C", "Column2", "L", "Z")]
+def test_different_values_are_refused_and_listed(spark):
+    sales, crm = _frames(spark, ("Bergen", "Abo", "Lund"))
+    with pytest.raises(ReconcileError, match="CITY.*SITE"):
+        reconcile_tables(sales, crm, "SITE")
+    cells = {tuple(r) for r in find_conflicts(sales, crm, "SITE").collect()}
+    assert cells == {(12, "CITY", "Abo", "Turku"), (15, "CITY", "Lund", "Malmo")}
 
 
 def test_gaps_fill_and_bad_keys(spark):
@@ -46,8 +46,8 @@ def test_gaps_fill_and_bad_keys(spark):
 
 def test_symmetric_and_idempotent(spark):
     left, right = _frames(spark)
-    ab = reconcile_tables(left, right, "CODE")
-    ba = reconcile_tables(right, left, "CODE").select(*ab.columns)
+    ab = reconcile_tables(left, right, "SITE")
+    ba = reconcile_tables(right, left, "SITE").select(*ab.columns)
     assert sorted(map(tuple, ab.collect())) == sorted(map(tuple, ba.collect()))
-    again = reconcile_tables(ab, left, "CODE").select(*ab.columns)
+    again = reconcile_tables(ab, left, "SITE").select(*ab.columns)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, ab.collect()))
