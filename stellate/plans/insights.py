@@ -1,4 +1,4 @@
-"""Sales seen across tables: product pairs, a cube with all subtotals, and branches as they were when an order came in."""
+"""Sales seen across tables: product pairs, a cube with all subtotals, branches at the time of sale, staff scorecards."""
 
 from __future__ import annotations
 
@@ -147,3 +147,49 @@ LEFT JOIN branches b ON b.SALES_STAFF_CODE = p.SALES_STAFF_CODE AND b.EXTRACTED_
 LEFT JOIN (SELECT DISTINCT CODE, NAME FROM code_list WHERE LIST = 'sales_branch') c ON b.SALES_BRANCH_CODE = c.CODE
 GROUP BY 1, 2
 """
+
+
+def staff_year_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per salesperson and year: orders, revenue, target, courses taken and satisfaction.
+
+    Each source is summed up per person and year first, so the union has at most four rows for each.
+    """
+    src = Sources(spark, source_dir)
+    who = "SALES_STAFF_CODE", "year"
+    sales = (sales_lines(src.order_details, src.order_header)
+             .groupBy("ORDER_NUMBER", *who).agg(F.sum("revenue").alias("revenue"))
+             .groupBy(*who).agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue")))
+    targets = (src.sales_target_data.groupBy("SALES_STAFF_CODE", F.col("SALES_YEAR").cast("int").alias("year"))
+               .agg(F.sum(F.nanvl("SALES_TARGET", F.lit(None).cast("double"))).alias("target")))
+    records = src.staff_record.withColumn("year", F.col("YEAR").cast("int"))
+    courses = (records.where("LIST = 'course'").join(codes(src.code_list, "course", CODE="CODE", NAME="NAME"), "CODE")
+               .groupBy(*who).agg(F.array_sort(F.collect_set(F.struct("CODE", "NAME"))).alias("courses")))
+    levels = codes(src.code_list, "satisfaction_type", CODE="CODE", satisfaction="NAME")
+    satisfaction = (records.groupBy(*who).agg(F.min(F.when(F.col("LIST") == "satisfaction_type", F.col("CODE"))).alias("CODE"))
+                    .join(levels, "CODE", "left").drop("CODE"))
+    rows = sales
+    for part in (targets, courses, satisfaction):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return (rows.where("year IS NOT NULL").join(src.sales_staff.select("SALES_STAFF_CODE").distinct(), "SALES_STAFF_CODE", "left_semi")
+            .groupBy(*who).agg(
+                F.coalesce(F.max("orders"), F.lit(0)).alias("orders"), F.coalesce(F.max("revenue"), F.lit(0.0)).alias("revenue"),
+                F.max("target").alias("target"), F.max("courses.NAME").alias("courses"), F.max("satisfaction").alias("satisfaction"))
+            .withColumn("courses", F.coalesce("courses", F.array().cast("array<string>"))))
+
+
+STAFF_YEAR_SCORECARD_SQL = SALES_LINES_SQL + """,
+years AS (SELECT SALES_STAFF_CODE AS staff, year FROM sales UNION SELECT SALES_STAFF_CODE, SALES_YEAR FROM sales_target_data
+          UNION SELECT SALES_STAFF_CODE, YEAR FROM staff_record),
+names AS (SELECT DISTINCT LIST, CODE, NAME FROM code_list)
+SELECT staff AS SALES_STAFF_CODE, CAST(y.year AS INTEGER) AS year,
+       (SELECT count(DISTINCT ORDER_NUMBER) FROM sales s WHERE s.SALES_STAFF_CODE = staff AND s.year = y.year) AS orders,
+       coalesce((SELECT sum(revenue) FROM sales s WHERE s.SALES_STAFF_CODE = staff AND s.year = y.year), 0) AS revenue,
+       (SELECT sum(SALES_TARGET) FROM sales_target_data t
+        WHERE t.SALES_STAFF_CODE = staff AND t.SALES_YEAR = y.year AND lower(CAST(SALES_TARGET AS VARCHAR)) <> 'nan') AS target,
+       coalesce((SELECT list(n.NAME ORDER BY n.CODE) FROM names n WHERE n.LIST = 'course' AND n.CODE IN (
+         SELECT r.CODE FROM staff_record r WHERE r.LIST = 'course' AND r.SALES_STAFF_CODE = staff AND r.YEAR = y.year)), []) AS courses,
+       (SELECT n.NAME FROM names n WHERE n.LIST = 'satisfaction_type' AND n.CODE = (
+         SELECT min(r.CODE) FROM staff_record r
+         WHERE r.LIST = 'satisfaction_type' AND r.SALES_STAFF_CODE = staff AND r.YEAR = y.year)) AS satisfaction
+FROM years y WHERE y.year IS NOT NULL AND staff IN (SELECT SALES_STAFF_CODE FROM sales_staff)
+"""

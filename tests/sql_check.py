@@ -16,7 +16,7 @@ def _norm(v):
         return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return round(float(v), 6)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def duck_rows(source_dir: str, sql: str):
