@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stellate.llm.words import batch_words, slices
 from stellate.session import materialize
 
-CHUNK_BYTES = 16 << 20
-TOKENS_PER_PART = 4_000_000
+CHUNK_BYTES = 8 << 20
+TOKENS_PER_PART = 2_000_000
 #: Contexts with a larger share of all tokens than this are spread over the parts.
 FREQUENT = 0.001
 #: Counts up to this one are discounted.
@@ -219,8 +219,10 @@ def count_pairs(chunks: DataFrame, parts: int, learnt: float) -> DataFrame:
 
     def answer(part: int, chunks_: list[int], data: list[bytes]) -> Iterator[dict]:
         asked = [unpack(d) for d in data]
+        lengths = [len(a[0]) for a in asked]
         contexts = np.concatenate([np.cumsum(a[0]) for a in asked])
         words, count, word_count, spread = (np.concatenate([a[k] for a in asked]) for k in (1, 2, 3, 4))
+        del asked
         order = np.lexsort((words, contexts))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(contexts[order]) != 0) | (np.diff(words[order]) != 0)
@@ -240,9 +242,9 @@ def count_pairs(chunks: DataFrame, parts: int, learnt: float) -> DataFrame:
         for at in np.flatnonzero(spread[first][starts]):
             yield _row("sum", context=int(of[starts[at]]), sums=facts[at].astype(float).tolist())
         at = 0
-        for chunk, (mine, *_) in zip(chunks_, asked, strict=True):
-            here = slice(at, at + len(mine))
-            at += len(mine)
+        for chunk, length in zip(chunks_, lengths, strict=True):
+            here = slice(at, at + length)
+            at += length
             wanted = facts[own[here][distinct_runs(contexts[here])]]
             yield _row("answer", part, chunk, pack(total[place[here]], *wanted.T))
 
