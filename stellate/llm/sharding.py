@@ -20,7 +20,8 @@ from stellate.session import materialize
 SHARDS = 16
 #: Share of a shard's size by which a cut may miss its place.
 TOLERANCE = 0.0005
-RANGE_ROWS = 500_000
+#: What a range, the work of one task, holds at most on average.
+RANGE_ROWS, RANGE_BYTES = 500_000, 1 << 30
 TRIALS = 32
 KEY_BITS, ID_BITS = 62, 22
 
@@ -61,7 +62,7 @@ def find_cuts(sizes: DataFrame, shards: int = SHARDS, tolerance: float = TOLERAN
     ``sizes`` has ``key`` and ``size``. Rows with equal keys cannot be parted; a cut among them goes to their nearer side.
     """
     total, rows = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    per_shard = max(1, -(-rows // (shards * RANGE_ROWS)))
+    per_shard = max(1, -(-rows // (shards * RANGE_ROWS)), -(-total // (shards * RANGE_BYTES)))
     wanted = total * np.arange(1, shards * per_shard) / (shards * per_shard)
     allowed = tolerance * total / shards
     low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), 1 << KEY_BITS)
