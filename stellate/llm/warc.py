@@ -13,7 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -109,14 +109,14 @@ class Found:
                 f.get("warc-target-uri"), f.get("warc-refers-to"), f.get("digest"), f.get("bytes"), self.payload)
 
 
-def unpack_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and where it ends. Raises ValueError if it is damaged."""
+def unpack_member(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """The content of the gzip member at ``start`` and where it ends, None if it is cut off. Raises ValueError if damaged."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
     try:
         while not unpacker.eof:
             piece = data[at:at + 65536]
             if not piece:
-                raise ValueError("truncated gzip member")
+                return b"".join(parts), None
             parts.append(unpacker.decompress(piece))
             at += len(piece)
     except zlib.error as error:
@@ -156,31 +156,39 @@ def parse_record(data: bytes, start: int) -> tuple[dict, bytes | None, int]:
     return fields, payload, end + 4
 
 
-def salvage(data: bytes) -> Iterator[Found]:
-    """All records of an archive that pass their checks, and the gaps between them, in order."""
+def salvage(data: bytes, start: re.Pattern = START) -> Iterator[Found]:
+    """All records of an archive that pass their checks, and the gaps between them, in order.
+
+    ``start`` finds where to go on after a gap. Records and gaps inside a gzip member have the member's place and length.
+    Of a member that is cut off, the whole records before the cut are kept; one with a wrong checksum is a gap, as damage
+    to its headers would not show.
+    """
     at, bad, why = 0, None, ""
     while at < len(data):
-        found = []
         try:
-            if data.startswith(GZIP, at):
+            if start is START and data.startswith(GZIP, at):
                 content, end = unpack_member(data, at)
-                inner = 0
-                while inner < len(content):
-                    fields, payload, inner = parse_record(content, inner)
-                    found.append(Found(at, end - at, None, fields, payload))
+                if end is None:
+                    whole = [f for f in salvage(content, VERSION) if f.error is None]
+                    if whole and bad is not None:
+                        yield Found(bad, at - bad, why)
+                        bad = None
+                    yield from (replace(f, offset=at, length=len(data) - at) for f in whole)
+                    raise ValueError("truncated gzip member")
+                inside = (replace(f, offset=at, length=end - at) for f in salvage(content, VERSION))
             else:
                 fields, payload, end = parse_record(data, at)
-                found.append(Found(at, end - at, None, fields, payload))
+                inside = iter([Found(at, end - at, None, fields, payload)])
         except ValueError as error:
             if bad is None:
                 bad, why = at, str(error)
-            following = START.search(data, at + 1)
+            following = start.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if bad is not None:
             yield Found(bad, at - bad, why)
             bad = None
-        yield from found
+        yield from inside
         at = end
     if bad is not None:
         yield Found(bad, len(data) - bad, why)
@@ -189,7 +197,7 @@ def salvage(data: bytes) -> Iterator[Found]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row per record under ``path``, and one per gap with ``error``, ``offset`` and ``length`` in bytes of the file.
 
-    Files may be compressed by record or not at all. Revisits have no payload but the digest and size of the full one.
+    Files may be compressed by record, as a whole or not at all. Revisits have no payload but the digest and size of the full one.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in RECORD.split(", ")]

@@ -56,3 +56,16 @@ def test_plain_files_are_salvaged_at_version_lines():
     found = list(salvage(one + wrong + three))
     assert names(found) == ["<urn:page:0>", "wrong payload digest", "<urn:page:2>"]
     assert (found[1].offset, found[1].length) == (len(one), len(wrong))
+
+
+def test_good_records_of_a_damaged_member_are_kept():
+    """The damage is made up: a payload that no longer fits its digest, and a file that ends too early."""
+    one, two, three, four = records(4)
+    member = gzip.compress(one + two.replace(b"page 1 ", b"page 2 ", 1) + three)
+    found = list(salvage(member + gzip.compress(four)))
+    assert names(found) == ["<urn:page:0>", "wrong payload digest", "<urn:page:2>", "<urn:page:3>"]
+    assert {(f.offset, f.length) for f in found[:3]} == {(0, len(member))}
+    many = gzip.compress(b"".join(records(60)))
+    *kept, gap = names(salvage(many[:len(many) // 2]))
+    assert len(kept) > 5 and kept == [f"<urn:page:{i}>" for i in range(len(kept))]
+    assert gap == "truncated gzip member"
