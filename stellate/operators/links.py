@@ -47,6 +47,14 @@ def link_surrogate(child: DataFrame, column: str, parent: DataFrame, business_ke
     return joined.select(*[F.col(f"`{c}`") for c in base.columns], link.alias(link_name))
 
 
+def link_to_keys(child: DataFrame, column: str, keys: DataFrame, link_name: str) -> DataFrame:
+    """Sets the links of ``column`` that are 0 from ``keys`` (see ``parent_keys``); others never move."""
+    joined = child.join(keys, F.col(f"`{column}`") == F.col(_KEY), "left")
+    current = F.col(f"`{link_name}`")
+    link = F.when(current == 0, F.coalesce(F.col(_SK), F.lit(0))).otherwise(current).cast("bigint")
+    return joined.select(*(link.alias(c) if c == link_name else F.col(f"`{c}`") for c in child.columns))
+
+
 def link_self(df: DataFrame, column: str, business_key: str, surrogate_key: str,
               link_name: str | None = None, newest_by: str | None = None) -> DataFrame:
     """Links ``column`` to ``business_key`` of the same table, one hop (staff to manager)."""
@@ -59,8 +67,4 @@ def relink_pending(df: DataFrame, column: str, link_name: str, parent: DataFrame
 
     Relinking twice gives the same table as relinking once.
     """
-    keys = parent_keys(parent, business_key, surrogate_key, newest_by)
-    joined = df.join(keys, F.col(f"`{column}`") == F.col(_KEY), "left")
-    current = F.col(f"`{link_name}`")
-    link = F.when(current == 0, F.coalesce(F.col(_SK), F.lit(0))).otherwise(current).cast("bigint")
-    return joined.select(*[F.col(f"`{c}`") if c != link_name else link.alias(c) for c in df.columns])
+    return link_to_keys(df, column, parent_keys(parent, business_key, surrogate_key, newest_by), link_name)

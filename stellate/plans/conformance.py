@@ -19,8 +19,8 @@ from stellate.operators.keys import business_key_report
 from stellate.operators.typed import violation_report
 from stellate.plans.base import Sources
 from stellate.session import new_work_path
-from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, parse_stored
-from stellate.sources.tables import DECLARED_SCHEMAS, declared_schema, scan_report
+from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, infer_types, parse_stored, read_as
+from stellate.sources.tables import DECLARED_SCHEMAS, EXPORT_TABLES, declared_schema, scan_report
 
 # Load time used by the single-run examples; loads take their own as a parameter.
 DEFAULT_LOAD_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -320,6 +320,18 @@ def read_forecast_csv(spark: SparkSession, source_dir: str, quarantine: str | No
     return parsed.select("PRODUCT_NUMBER", "YEAR", "MONTH", "EXPECTED_VOLUME")
 
 
+def infer_export_types(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The type that each column of both exports needs, judged by all rows; both are written with these types."""
+    target, found = target or new_work_path(spark, "exports"), []
+    for table in EXPORT_TABLES:
+        export = Sources(spark, source_dir).table(table)
+        columns = infer_types(export).collect()  # a row for each column
+        read_as(export, {c.column_name: c.data_type for c in columns}).write.parquet(f"{target}/{table}")
+        found += [(table, *c) for c in columns]
+    return spark.createDataFrame(found, "table_name string, column_name string, data_type string, missing bigint, whole bigint, "
+                                        "other_numbers bigint, other_text bigint")
+
+
 def _field_sql(c: str) -> str:
     return (f"CASE WHEN {c} IS NULL OR trim({c}) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', "
             f"'None', '<NA>', '#N/A') THEN NULL ELSE TRY_CAST(trim({c}) AS DOUBLE) END")

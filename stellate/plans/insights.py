@@ -1,4 +1,5 @@
-"""Sales seen across tables: product pairs, a cube with all subtotals, branches at the time of sale, staff scorecards."""
+"""Sales seen across tables: product pairs, a cube with all subtotals, branches at the time of sale, staff scorecards,
+retailers that come back, and stock against forecast."""
 
 from __future__ import annotations
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from stellate.operators.keys import latest_rows
 from stellate.plans.base import Sources, codes, merged_sites, sales_lines
 from stellate.plans.sales import SALES_LINES_SQL
+from stellate.plans.star_sql import TOKENS
+from stellate.session import materialize
+from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, parse_export
 
 LEAST_SHARED_ORDERS = 5
 
@@ -193,3 +197,88 @@ SELECT staff AS SALES_STAFF_CODE, CAST(y.year AS INTEGER) AS year,
          WHERE r.LIST = 'satisfaction_type' AND r.SALES_STAFF_CODE = staff AND r.YEAR = y.year)) AS satisfaction
 FROM years y WHERE y.year IS NOT NULL AND staff IN (SELECT SALES_STAFF_CODE FROM sales_staff)
 """
+
+
+def retailer_months(src: Sources) -> DataFrame:
+    """Each retailer's revenue by month: RETAILER_CODE, month (its first day) and revenue. Orders without a retailer drop."""
+    sites = merged_sites(src.retailer_site_sales, src.retailer_site_crm).select("RETAILER_SITE_CODE", "RETAILER_CODE")
+    retailers = (src.retailer_contact.select("RETAILER_CONTACT_CODE", "RETAILER_SITE_CODE").join(sites, "RETAILER_SITE_CODE")
+                 .where("RETAILER_CODE IS NOT NULL").select("RETAILER_CONTACT_CODE", "RETAILER_CODE"))
+    return (sales_lines(src.order_details, src.order_header)
+            .groupBy("RETAILER_CONTACT_CODE", F.make_date("year", "month", F.lit(1)).alias("month"))
+            .agg(F.sum("revenue").alias("revenue"))
+            .join(retailers, "RETAILER_CONTACT_CODE")
+            .groupBy("RETAILER_CODE", "month").agg(F.sum("revenue").alias("revenue")))
+
+
+def retailer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many retailers of each cohort (the month of their first sale) buy again in each later month, and for how much."""
+    months = materialize(retailer_months(Sources(spark, source_dir)), "retailer-months")
+    cohorts = months.groupBy("RETAILER_CODE").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("size"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return (months.join(cohorts, "RETAILER_CODE").groupBy("cohort_month", since.cast("int").alias("months_since"))
+            .agg(F.count("*").alias("retailers"), F.sum("revenue").alias("revenue")).join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "retailers", (F.col("retailers") / F.col("size")).alias("share"), "revenue"))
+
+
+RETAILER_COHORT_RETENTION_SQL = SALES_LINES_SQL + """,
+sites AS (SELECT coalesce(s.RETAILER_SITE_CODE, c.RETAILER_SITE_CODE) AS site, coalesce(s.RETAILER_CODE, c.RETAILER_CODE) AS retailer
+          FROM retailer_site_sales s FULL JOIN retailer_site_crm c ON s.RETAILER_SITE_CODE = c.RETAILER_SITE_CODE),
+bought AS (SELECT retailer, CAST(make_date(year, month, 1) AS DATE) AS month, revenue, min(make_date(year, month, 1)) OVER (PARTITION BY retailer) AS cohort
+           FROM sales s JOIN retailer_contact k ON s.RETAILER_CONTACT_CODE = k.RETAILER_CONTACT_CODE
+           JOIN sites ON k.RETAILER_SITE_CODE = site WHERE retailer IS NOT NULL)
+SELECT cohort AS cohort_month, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, count(DISTINCT retailer) AS retailers,
+       count(DISTINCT retailer) / (SELECT count(DISTINCT retailer) FROM bought b WHERE b.cohort = bought.cohort) AS share,
+       sum(revenue) AS revenue
+FROM bought GROUP BY cohort, 2
+"""
+
+
+def monthly_totals(export: DataFrame, year: str, month: str, value: str) -> DataFrame:
+    """PRODUCT_NUMBER, month (counted from year 0) and the sum of its values; repeated lines count once."""
+    return (export.select("PRODUCT_NUMBER", (F.col(year) * 12 + F.col(month) - 1).alias("month"), F.col(value).alias("value"))
+            .dropna().distinct().groupBy("PRODUCT_NUMBER", "month").agg(F.sum("value").alias("value")))
+
+
+def stock_run_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each product's latest stock is used up if it sells as forecast, and how much will be missing in the end."""
+    src = Sources(spark, source_dir)
+    inventory = monthly_totals(parse_export(src.inventory_levels, INVENTORY_TYPES).valid, "INVENTORY_YEAR", "INVENTORY_MONTH",
+                               "INVENTORY_COUNT")
+    stock = inventory.groupBy("PRODUCT_NUMBER").agg(F.max(F.struct("month", F.col("value").alias("stock"))).alias("latest"))
+    forecast = monthly_totals(parse_export(src.product_forecast, FORECAST_TYPES).valid, "YEAR", "MONTH", "EXPECTED_VOLUME")
+    later = (stock.select("PRODUCT_NUMBER", F.col("latest.month").alias("stock month"), "latest.stock").join(
+        forecast.withColumnRenamed("month", "later"), "PRODUCT_NUMBER").where(F.col("later") > F.col("stock month")))
+    so_far = F.sum("value").over(Window.partitionBy("PRODUCT_NUMBER").orderBy("later"))
+    demand = later.withColumn("so far", so_far).groupBy("PRODUCT_NUMBER").agg(
+        F.sum("value").alias("demand"), F.min(F.when(F.col("so far") > F.col("stock"), F.col("later"))).alias("run out"))
+
+    def date_parts(month: str, name: str) -> list:
+        return [F.floor(F.col(month) / 12).cast("int").alias(f"{name}_year"), (F.col(month) % 12 + 1).cast("int").alias(f"{name}_month")]
+
+    wanted = F.coalesce("demand", F.lit(0.0))
+    return stock.join(demand, "PRODUCT_NUMBER", "left").select(
+        "PRODUCT_NUMBER", *date_parts("latest.month", "stock"), F.col("latest.stock").alias("stock"), wanted.alias("demand"),
+        *date_parts("run out", "run_out"), F.greatest(wanted - F.col("latest.stock"), F.lit(0.0)).alias("shortfall"))
+
+
+def _months_sql(table: str, year: str, month: str, value: str) -> str:
+    fields = [f"CASE WHEN trim({c}) NOT IN {TOKENS} THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {n}"
+              for c, n in (("PRODUCT_NUMBER", "p"), (year, "y"), (month, "m"), (value, "v"))]
+    return f"""SELECT CAST(p AS BIGINT) AS p, CAST(y * 12 + m - 1 AS BIGINT) AS month, sum(v) AS v
+  FROM (SELECT DISTINCT {', '.join(fields)} FROM {table}) WHERE p = floor(p) AND y = floor(y) AND m = floor(m) AND v IS NOT NULL GROUP BY 1, 2"""
+
+
+STOCK_RUN_OUT_SQL = f"""
+WITH inventory AS ({_months_sql("inventory_levels", "INVENTORY_YEAR", "INVENTORY_MONTH", "INVENTORY_COUNT")}),
+forecast AS ({_months_sql("product_forecast", "YEAR", "MONTH", "EXPECTED_VOLUME")}),
+stock AS (SELECT p, max(month) AS month, arg_max(v, month) AS stock FROM inventory GROUP BY p),
+later AS (SELECT s.*, f.month AS later, f.v, sum(f.v) OVER (PARTITION BY s.p ORDER BY f.month) AS so_far
+          FROM stock s JOIN forecast f ON s.p = f.p AND f.month > s.month),
+used AS (SELECT p, sum(v) AS demand, min(later) FILTER (WHERE so_far > stock) AS gone FROM later GROUP BY p)
+SELECT s.p AS PRODUCT_NUMBER, CAST(s.month // 12 AS INTEGER) AS stock_year, CAST(s.month % 12 + 1 AS INTEGER) AS stock_month, stock,
+       coalesce(demand, 0) AS demand, CAST(gone // 12 AS INTEGER) AS run_out_year, CAST(gone % 12 + 1 AS INTEGER) AS run_out_month,
+       greatest(coalesce(demand, 0) - stock, 0) AS shortfall
+FROM stock s LEFT JOIN used u ON s.p = u.p
+"""

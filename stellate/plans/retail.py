@@ -112,13 +112,9 @@ def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, l
     return build_table(exclude_trial_columns(placed), RETAILER, load_time)
 
 
-def full_retailer_dimension(retailer: DataFrame, headquarters: DataFrame, code_list: DataFrame,
-                            load_time: dt.datetime) -> tuple[StarTable, DataFrame]:
-    """Retailers with their headquarters, type, segment, country and territory.
-
-    Also returns the retailers that lack one of these, with the names of the missing lookups.
-    """
-    lookups = {
+def retailer_lookups(headquarters: DataFrame, code_list: DataFrame) -> dict[str, DataFrame]:
+    """What a retailer is looked up in, by key and in order: headquarters, type, segment, country and territory."""
+    return {
         "RETAILER_CODEMR": latest_rows(exclude_trial_columns(headquarters), "RETAILER_CODEMR", []),
         "RETAILER_TYPE_CODE": codes(code_list, "retailer_type", RETAILER_TYPE_CODE="CODE", RETAILER_TYPE_EN="NAME"),
         "SEGMENT_CODE": codes(code_list, "retailer_segment", SEGMENT_CODE="CODE", SEGMENT_LANGUAGE_code="LANGUAGE"),
@@ -127,6 +123,15 @@ def full_retailer_dimension(retailer: DataFrame, headquarters: DataFrame, code_l
                               SALES_TERRITORY_CODE="SALES_TERRITORY_CODE"),
         "SALES_TERRITORY_CODE": codes(code_list, "sales_territory", SALES_TERRITORY_CODE="CODE", TERRITORY_NAME_EN="NAME"),
     }
+
+
+def full_retailer_dimension(retailer: DataFrame, headquarters: DataFrame, code_list: DataFrame,
+                            load_time: dt.datetime) -> tuple[StarTable, DataFrame]:
+    """Retailers with their headquarters, type, segment, country and territory.
+
+    Also returns the retailers that lack one of these, with the names of the missing lookups.
+    """
+    lookups = retailer_lookups(headquarters, code_list)
     own = exclude_trial_columns(retailer)
     flat, columns = own, list(own.columns)
     for key, lookup in lookups.items():

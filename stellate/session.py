@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
+#: Paths of the copies staged since the innermost ``staged_copies`` began.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
 def build_session(master: str = "local[*]", app: str = "stellate", shuffle_partitions: int = 8,
@@ -71,10 +76,34 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_path(spark, f"tmp/{name}")
+    if (staged := _STAGED.get()) is not None:
+        staged.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Deletes a file or folder. Callers pass only what this process has written itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def staged_copies(spark: SparkSession) -> Iterator[None]:
+    """Deletes the copies that ``materialize`` writes inside, also from ``run_concurrently``, when the block ends.
+
+    What leaves the block must not read them any more: write it first.
+    """
+    staged: list[str] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for path in staged:
+            delete_path(spark, path)
+
+
 def run_concurrently(tasks, max_workers: int = 6) -> list:
     """Runs independent driver-side job submissions in threads; Spark schedules their jobs together.
 
@@ -84,5 +113,5 @@ def run_concurrently(tasks, max_workers: int = 6) -> list:
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = [pool.submit(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in tasks]
         return [f.result() for f in futures]

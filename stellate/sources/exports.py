@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stellate.functions.parse import parse_number_text
+from stellate.functions.nulls import missing_to_null
+from stellate.functions.parse import NUMBER_PATTERN, parse_number_text
 from stellate.operators.typed import REASONS, TypedLoad
 
 # Declared types of the two exports' columns after parsing.
@@ -58,3 +59,53 @@ def parse_export(df: DataFrame, types: Mapping[str, str]) -> TypedLoad:
     quarantine = checked.where(F.size(REASONS) > 0).select(
         *[F.col(f"__source_{i}").alias(n) for i, n in enumerate(types)], REASONS)
     return TypedLoad(valid, quarantine)
+
+
+#: What exports write for true and false.
+BOOLEANS = ("True", "TRUE", "true", "False", "FALSE", "false")
+_PARTS = r"^([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$"
+
+
+def is_whole_number(text: Column) -> Column:
+    """Whether a number written as text is a whole one of 64 bits, judged by its digits and so without rounding."""
+    sign, whole, fraction = (F.regexp_extract(text, _PARTS, i) for i in (1, 2, 3))
+    written = F.regexp_extract(text, _PARTS, 4)
+    exponent = F.when(written == "", 0).otherwise(written.try_cast("int"))  # NULL beyond 32 bits
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    some = F.rtrim(digits, F.lit("0"))
+    zeros = exponent + F.length(digits) - F.length(some) - F.length(fraction)
+    fits = (zeros >= 0) & (F.length(some) + zeros <= 19)
+    value = F.when(fits, F.concat(F.when(sign == "-", "-").otherwise(""), some, F.repeat(F.lit("0"), zeros)))
+    return (digits == "") | F.coalesce(value.try_cast("bigint").isNotNull(), F.lit(False))
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """One row per column of an all-text export: column_name, data_type and how many values are of which kind.
+
+    All rows are read, once. ``data_type`` is the narrowest of bigint, double, boolean and string that holds every value that
+    isn't missing, double if there is none. ``missing``, ``whole``, ``other_numbers`` and ``other_text`` add up to the rows.
+    """
+    kinds = ["missing", "whole", "other_numbers", "booleans", "other_text"]
+    totals = []
+    for i, name in enumerate(df.columns):
+        text = missing_to_null(F.col(f"`{name}`"))
+        number = text.rlike(NUMBER_PATTERN)
+        tests = text.isNull(), number & is_whole_number(text), number & ~is_whole_number(text), text.isin(*BOOLEANS), ~number
+        totals += [F.count_if(test).alias(f"{kind} {i}") for kind, test in zip(kinds, tests)]
+    whole, numbers, booleans, others = (F.col(k) for k in kinds[1:])
+    data_type = (F.when(whole + numbers + others == 0, "double").when((others == 0) & (numbers == 0), "bigint")
+                 .when(others == 0, "double").when((whole + numbers == 0) & (booleans == others), "boolean").otherwise("string"))
+    rows = F.array(*(F.struct(F.lit(name).alias("column_name"), *(F.col(f"{kind} {i}").alias(kind) for kind in kinds))
+                     for i, name in enumerate(df.columns)))
+    return df.agg(*totals).select(F.inline(rows)).select(
+        "column_name", data_type.alias("data_type"), *(k for k in kinds if k != "booleans"))
+
+
+def read_as(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """An all-text export with the types that ``infer_types`` has found; missing values become NULL."""
+    columns = []
+    for name, target in types.items():
+        text = missing_to_null(F.col(f"`{name}`"))
+        value = parse_number_text(F.col(f"`{name}`"), target)[0] if target in ("bigint", "double") else text.cast(target)
+        columns.append(value.alias(name))
+    return df.select(*columns)

@@ -14,9 +14,11 @@ One writer per table at a time is assumed.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,10 +34,18 @@ class LoadEntry:
     schema: str        # JSON of the StructType
 
 
-class _Fs:
+class CommitConflict(RuntimeError):
+    """Another writer has committed since this one looked; look again and retry."""
+
+
+class Files:
+    #: On a local disk a rename replaces its target, so writers of one process take turns; other stores refuse by themselves.
+    _lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self.spark = spark
         self.path = jvm.org.apache.hadoop.fs.Path(path)
         self.fs = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -66,6 +76,28 @@ class _Fs:
         finally:
             stream.close()
 
+    def write_new(self, p, text: str) -> None:
+        """Writes a whole file that must not exist yet: of several writers one succeeds, the others get CommitConflict."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        tmp = hadoop.Path(p.getParent(), f"._tmp-{uuid.uuid4().hex}")
+        out = self.fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        rename = getattr(hadoop, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.NONE
+        files = hadoop.FileContext.getFileContext(self.fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            with self._lock:
+                files.rename(tmp, p, options)
+        except Py4JJavaError as error:
+            self.fs.delete(tmp, False)
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                raise CommitConflict(p.toString()) from None
+            raise
+
     def write_atomic(self, p, text: str) -> None:
         tmp = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"._tmp-{uuid.uuid4().hex}")
         out = self.fs.create(tmp, False)
@@ -84,7 +116,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._fs = _Fs(spark, self.path)
+        self._fs = Files(spark, self.path)
 
     # -- log -------------------------------------------------------------------------
     def entries(self) -> list[LoadEntry]:

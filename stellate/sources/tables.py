@@ -103,12 +103,16 @@ def read_table(spark: SparkSession, source_dir: str, table: str, check: bool = T
 
 
 def scan_report(spark: SparkSession, source_dir: str, tables=OPERATIONAL_TABLES) -> DataFrame:
-    """One row per table read whole: rows read and columns read (extras included)."""
+    """One row per table read whole: rows read and columns read (extras included).
+
+    A hash over all columns makes Spark read every value, so that damaged data fails the scan.
+    """
     rows = []
     for table in tables:
         df = read_table(spark, source_dir, table)
-        rows.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(table).alias("table_name"), F.col("rows").cast("bigint"),
+        read = F.col("content").isNotNull() | (F.col("rows") == 0)
+        rows.append(df.agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*df.columns)).alias("content")).select(
+            F.lit(table).alias("table_name"), F.when(read, F.col("rows")).alias("rows"),
             F.lit(len(df.columns)).cast("int").alias("columns")))
     out = rows[0]
     for part in rows[1:]:

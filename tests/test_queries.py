@@ -67,6 +67,8 @@ CASES = {
     "staff_year_scorecard": (insights.staff_year_scorecard, insights.STAFF_YEAR_SCORECARD_SQL),
     "sales_cube": (insights.sales_cube, insights.SALES_CUBE_SQL),
     "revenue_by_branch_at_sale": (insights.revenue_by_branch_at_sale, insights.REVENUE_BY_BRANCH_AT_SALE_SQL),
+    "retailer_cohort_retention": (insights.retailer_cohort_retention, insights.RETAILER_COHORT_RETENTION_SQL),
+    "stock_run_out": (insights.stock_run_out, insights.STOCK_RUN_OUT_SQL),
 }
 
 
@@ -80,7 +82,8 @@ ODD_SAFE = ["monthly_product_sales", "dedupe_order_details", "dedupe_order_versi
             "referential_integrity_report", "link_order_details_product", "staff_management_levels",
             "late_orders_report", "check_business_key", "read_inventory_csv", "dim_product", "fact_order_details",
             "fact_inventory_level", "fact_sales_forecast", "cast_by_suffix_report", "load_retailer_dimension",
-            "orders_scd2_history", "products_bought_together", "sales_cube", "staff_year_scorecard", "revenue_by_branch_at_sale"]
+            "orders_scd2_history", "products_bought_together", "sales_cube", "staff_year_scorecard", "revenue_by_branch_at_sale",
+            "retailer_cohort_retention", "stock_run_out"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
