@@ -1,7 +1,7 @@
-"""The wholesaler's star schema: fifteen table specs, their source plans and the whole load.
+"""The wholesaler's star schema: fifteen table specs and their source plans.
 
-Builders take source DataFrames and return ``StarTable`` objects; ``build_star_schema``
-builds and validates every table before it writes any of them. Lookup tables the
+Builders take source DataFrames and return ``StarTable`` objects; ``stellate.plans.star_load``
+loads all tables together. Lookup tables the
 operational sources do not carry (branches, countries, territories, order methods,
 courses, satisfaction types, return reasons, training and satisfaction records) are
 inputs of the builders.
@@ -23,7 +23,7 @@ from stellate.operators.reconcile import reconcile_tables
 from stellate.operators.keys import latest_rows
 from stellate.plans.base import Sources, codes
 from stellate.plans.star import Link, StarTable, TableSpec, build_table
-from stellate.session import materialize, new_work_path, run_concurrently
+from stellate.session import materialize, new_work_path
 from stellate.sources.store import StoredTable
 
 PRODUCT = TableSpec("Product", 10, "PRODUCT_id")
@@ -95,7 +95,7 @@ def retailer_contact_dimension(retailer_contact: DataFrame, sites: DataFrame, co
     return build_table(flat, RETAILER_CONTACT, load_time, parents)
 
 
-def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, load_time: dt.datetime) -> StarTable:
+def placed_retailers(sites: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """One row per retailer code of the merged sites, placed in the country of its lowest site with a known one.
 
     Retailers without such a site have no country.
@@ -104,12 +104,16 @@ def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, l
     countries = broadcast_if_small(nation.join(region, nation["n_regionkey"] == region["r_regionkey"], "left").select(
         F.col("n_nationkey").cast("bigint").alias("COUNTRY_CODE"), F.col("n_name").alias("COUNTRY_EN"),
         F.col("n_regionkey").cast("bigint").alias("SALES_TERRITORY_CODE"), F.col("r_name").alias("TERRITORY_NAME_EN")))
-    placed = (sites.where(F.col("RETAILER_CODE").isNotNull()).join(countries, "COUNTRY_CODE", "left")
-              .groupBy("RETAILER_CODE")
-              .agg(F.min_by(F.struct(*countries.columns), F.when(F.col("COUNTRY_EN").isNotNull(), F.col("RETAILER_SITE_CODE")))
-                   .alias("country"))
-              .select("RETAILER_CODE", "country.*"))
-    return build_table(exclude_trial_columns(placed), RETAILER, load_time)
+    return (sites.where(F.col("RETAILER_CODE").isNotNull()).join(countries, "COUNTRY_CODE", "left")
+            .groupBy("RETAILER_CODE")
+            .agg(F.min_by(F.struct(*countries.columns), F.when(F.col("COUNTRY_EN").isNotNull(), F.col("RETAILER_SITE_CODE")))
+                 .alias("country"))
+            .select("RETAILER_CODE", "country.*"))
+
+
+def retailer_dimension(sites: DataFrame, nation: DataFrame, region: DataFrame, load_time: dt.datetime) -> StarTable:
+    """The retailers of the merged sites (see ``placed_retailers``)."""
+    return build_table(placed_retailers(sites, nation, region), RETAILER, load_time)
 
 
 def retailer_lookups(headquarters: DataFrame, code_list: DataFrame) -> dict[str, DataFrame]:
@@ -247,55 +251,6 @@ class StarInputs:
     region: DataFrame
 
 
-def build_star_tables(inputs: StarInputs, load_time: dt.datetime, max_workers: int = 6,
-                      with_retailers: bool = True) -> dict[str, StarTable]:
-    """All fifteen tables built, validated and linked; nothing is written yet.
-
-    Without the Retailer table, the links to it stay pending.
-
-    Tables without parents are built concurrently, then the facts that link to them.
-    The reconciled site table is validated once and written to the shared folder,
-    because two dimensions read it.
-    """
-    sites = materialize(retailer_sites(inputs.retailer_site_sales, inputs.retailer_site_crm), "sites")
-    first = {
-        "Product": lambda: product_dimension(inputs.product, inputs.product_type, load_time),
-        "Sales_Staff": lambda: sales_staff_dimension(inputs.sales_staff, inputs.sales_branch, inputs.country,
-                                                     inputs.sales_territory, load_time),
-        "Retailer": lambda: retailer_dimension(sites, inputs.nation, inputs.region, load_time),
-        "Returns": lambda: returns_fact(inputs.returned_item, load_time),
-        "Inventory_Level": lambda: inventory_level_fact(inputs.inventory_levels, load_time),
-        "Course": lambda: lookup_dimension(inputs.course, COURSE, load_time),
-        "Satisfaction_Type": lambda: lookup_dimension(inputs.satisfaction_type, SATISFACTION_TYPE, load_time),
-        "Return_Reason": lambda: lookup_dimension(inputs.return_reason, RETURN_REASON, load_time),
-        "Training": lambda: training_fact(inputs.training, load_time),
-        "Satisfaction": lambda: satisfaction_fact(inputs.satisfaction, load_time),
-    }
-    if not with_retailers:
-        del first["Retailer"]
-    out = dict(zip(first, run_concurrently(list(first.values()), max_workers)))
-    out["Retailer_Contact"] = retailer_contact_dimension(inputs.retailer_contact, sites, inputs.country,
-                                                         inputs.sales_territory, load_time, out)
-    second = {
-        "Orders": lambda: orders_fact(inputs.order_header, inputs.order_method, load_time, out),
-        "Order_Details": lambda: order_details_fact(inputs.order_details, load_time, out),
-        "Sales_Target": lambda: sales_target_fact(inputs.sales_target_data, load_time, out),
-        "Sales_Forecast": lambda: sales_forecast_fact(inputs.product_forecast, load_time, out),
-    }
-    out.update(zip(second, run_concurrently(list(second.values()), max_workers)))
-    return {spec.name: out[spec.name] for spec in SPECS if spec.name in out}
-
-
-def build_star_schema(spark: SparkSession, inputs: StarInputs, load_time: dt.datetime,
-                      target_root: str, max_workers: int = 6, with_retailers: bool = True) -> dict[str, DataFrame]:
-    """Whole load: build and validate all tables, then write each one as a full refresh."""
-    tables = build_star_tables(inputs, load_time, max_workers, with_retailers)
-    load_id = load_id_for(load_time)
-    written = run_concurrently([lambda star=star: write_star_table(spark, target_root, star, load_id)
-                                for star in tables.values()], max_workers)
-    return dict(zip(tables, written))
-
-
 def star_load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per stored table and link column: rows, highest key, resolved, pending and NULL links."""
     parts = []

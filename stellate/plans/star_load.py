@@ -75,6 +75,20 @@ def star_sources(product: DataFrame, product_type: DataFrame, sales_staff: DataF
     return {source.spec.name: source for source in sources}
 
 
+def whole_star(inputs: retail.StarInputs, with_retailers: bool = True) -> dict[str, TableSource]:
+    """All fifteen tables, retailers taken from the merged sites. Without them, the links to them stay pending."""
+    i = inputs
+    sites = materialize(retail.retailer_sites(i.retailer_site_sales, i.retailer_site_crm), "sites")
+    out = star_sources(i.product, i.product_type, i.sales_staff, i.sales_branch, i.country, i.sales_territory, i.retailer_contact,
+                       sites, i.order_header, i.order_method, i.order_details, i.returned_item, i.sales_target_data,
+                       product_forecast=i.product_forecast, inventory_levels=i.inventory_levels)
+    more = [(retail.COURSE, i.course), (retail.SATISFACTION_TYPE, i.satisfaction_type), (retail.RETURN_REASON, i.return_reason),
+            (retail.TRAINING, i.training), (retail.SATISFACTION, i.satisfaction)]
+    if with_retailers:
+        more.append((retail.RETAILER, retail.placed_retailers(sites, i.nation, i.region)))
+    return out | {spec.name: TableSource(spec, rows) for spec, rows in more}
+
+
 # -- checking ------------------------------------------------------------------------------
 
 def look_up(source: TableSource) -> DataFrame:
@@ -311,6 +325,15 @@ def replay_set_aside(store: TableSet, specs: Mapping[str, TableSpec], load_time:
                                     f"replay-{retail.load_id_for(load_time)}"))
 
 
+def build_star_schema(inputs: retail.StarInputs, load_time: dt.datetime, store: TableSet,
+                      with_retailers: bool = True) -> dict[str, DataFrame]:
+    """Replaces the stored star by one of all source rows; returns its tables."""
+    with staged_copies(store.spark):
+        sources = whole_star(inputs, with_retailers)
+        version = load_star(store, sources, load_time, refresh=True)
+    return {name: store.read(name, version) for name in sources}
+
+
 # -- reports -------------------------------------------------------------------------------
 
 def stored_links(store: TableSet, version: Version, specs: Sequence[TableSpec]) -> DataFrame:
