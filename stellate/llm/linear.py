@@ -41,9 +41,11 @@ class SparseRows:
 
 
 def fit_logistic(rows: SparseRows, labels: np.ndarray, size: int, epochs: int = 8, batch: int = 64,
-                 rate: float = 0.1, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+                 rate: float = 0.1, penalty: float = 1e-5,
+                 means: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, float]:
     """Weights and intercept by gradient steps over small batches with per-weight step sizes (Adam).
 
+    ``means`` has the mean features and the label of some groups of further rows; together they weigh as much as all rows.
     With no rows, or labels of one class only, the weights stay 0 and the intercept gives the smoothed class share.
     """
     labels = np.asarray(labels, np.float64)
@@ -62,6 +64,10 @@ def fit_logistic(rows: SparseRows, labels: np.ndarray, size: int, epochs: int =
             error = (sigmoid(part.dot(w) + w[-1]) - wanted) / len(wanted)
             slope[:-1] = np.bincount(part.index, error[row_of] * part.values, size)
             slope[-1] = error.sum()
+            if means is not None and len(means[1]):
+                error = (sigmoid(means[0] @ w[:-1] + w[-1]) - means[1]) / len(means[1])
+                slope[:-1] = (slope[:-1] + error @ means[0]) / 2
+                slope[-1] = (slope[-1] + error.sum()) / 2
             slope += penalty * w
             first += 0.1 * (slope - first)
             second += 0.01 * (slope ** 2 - second)

@@ -66,6 +66,16 @@ def margins(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     return out
 
 
+def summed_features(texts: pa.Array, shares: np.ndarray) -> np.ndarray:
+    """The features of all texts (see ``sparse_features``), each times its text's share, added up."""
+    out = np.zeros(WIDTH)
+    for f in families(texts):
+        length = f.last - f.first
+        at = np.repeat(f.first - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
+        out += np.bincount(f.index[at], np.repeat(SCALE * shares / np.maximum(length, 1), length), WIDTH)
+    return out
+
+
 def sparse_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text its feature numbers and their frequencies within their family."""
     found = families(texts)
