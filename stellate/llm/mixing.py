@@ -8,11 +8,13 @@ is an expression over its posterior.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stellate.session import materialize
@@ -25,6 +27,10 @@ BUCKETS = 4096
 #: A document's evidence counts as that of so many words, which keeps memberships soft.
 EVIDENCE_WORDS = 30
 STEPS, CLOSE_ENOUGH = 60, 0.0005
+#: Where no step of at least this part brings the totals nearer to the targets, they are out of reach.
+LEAST_PACE = 0.001
+#: How much larger the corpus may become where no document may be left out and the targets can't be met otherwise.
+GROWTH = (1.5, 2.0, 3.0, 5.0, 8.0)
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -84,29 +90,57 @@ def fit_rates(members: DataFrame, domains: list[str], shares: Mapping[str, float
     shares of domains without tokens are left unmet.
 
     Each step follows the gradient of the squared misses and projects the rates onto the allowed ones. The gradients are
-    summed before the projection (the lazy form), so a handful of numbers is all that passes from step to step.
+    summed before the projection (the lazy form), so a handful of numbers is all that passes from step to step. They are
+    scaled by how much the domains' tokens move together, so that documents of almost equal memberships can be told apart
+    too. A share that stays out of reach is logged with what was reached.
     """
-    part = [F.get("membership", F.lit(d)) for d in range(len(domains))]
+    n = len(domains)
+    part = [F.get("membership", F.lit(d)) for d in range(n)]
 
-    def totals(rate: Column) -> list[float]:
-        row = members.agg(*(F.coalesce(F.sum(F.col("tokens") * rate * p), F.lit(0.0)) for p in part)).first()
-        return [float(v) for v in row]
+    def wanted_rate(pull: np.ndarray) -> Column:
+        return reduce(lambda r, x: r + x[0] * F.lit(float(x[1])), zip(part, pull, strict=True), F.lit(1.0))
 
-    base = totals(F.lit(1.0))
+    def totals(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of each domain, and how those of each pair move together where the rate is not held at its least."""
+        weight = F.col("tokens") * F.greatest(F.lit(least_rate), wanted_rate(pull))
+        free = F.when(wanted_rate(pull) >= least_rate, F.col("tokens")).otherwise(0)
+        sums = [F.sum(weight * p) for p in part] + [F.sum(free * p * q) for p in part for q in part]
+        row = np.array([float(v or 0) for v in members.agg(*sums).first()])
+        return row[:n], row[n:].reshape(n, n)
+
+    base, together = totals(np.zeros(n))
     given = sum(shares.get(d, 0.0) for d, b in zip(domains, base, strict=True) if b > 0)
     if not given:
         return F.lit(1.0)
-    share = [shares.get(d, 0.0) / given for d in domains]
-    size = max([sum(base), *(least_rate * b / s for b, s in zip(base, share, strict=True) if s > 0)])
-    pull, rate, now = [0.0] * len(domains), F.lit(1.0), base
-    for _ in range(STEPS):
-        missing = [size * s - n if b > 0 else 0.0 for s, n, b in zip(share, now, base, strict=True)]
-        if max(map(abs, missing)) <= CLOSE_ENOUGH * size:
+    share = np.array([shares.get(d, 0.0) / given if b > 0 else 0.0 for d, b in zip(domains, base, strict=True)])
+    size = max([base.sum(), *(least_rate * b / s for b, s in zip(base, share, strict=True) if s > 0)])
+
+    def fit(size: float) -> tuple[bool, np.ndarray, np.ndarray]:
+        """Whether the targets are met, the pull of each domain on the rates, and the domains' tokens then."""
+        pull, now, moves, pace = np.zeros(n), base, together, 1.0
+        missing = size * share - now
+        for _ in range(STEPS):
+            if np.abs(missing).max() <= CLOSE_ENOUGH * size or pace < LEAST_PACE:
+                break
+            step = pace * np.linalg.lstsq(moves, missing, rcond=1e-9)[0]
+            reached, moved = totals(pull + step)
+            left = size * share - reached
+            if np.abs(left).sum() < np.abs(missing).sum():
+                pull, now, moves, missing, pace = pull + step, reached, moved, left, min(1.0, 2 * pace)
+            else:  # too far: some rates have met their least value on the way
+                pace /= 4
+        return np.abs(missing).max() <= 2 * CLOSE_ENOUGH * size, pull, now
+
+    met, pull, now = fit(size)
+    for growth in GROWTH if least_rate > 0 and not met else ():
+        if (larger := fit(growth * size))[0]:
+            met, pull, now = larger
             break
-        pull = [p + m / b if b > 0 else 0.0 for p, m, b in zip(pull, missing, base, strict=True)]
-        rate = F.greatest(F.lit(least_rate), reduce(lambda r, x: r + x[0] * F.lit(x[1]), zip(part, pull, strict=True), F.lit(1.0)))
-        now = totals(rate)
-    return rate
+    if not met:
+        for domain, wanted, tokens in zip(domains, share, now, strict=True):
+            logging.getLogger(__name__).warning("%s reaches a share of %.4f of the tokens, wanted are %.4f", domain,
+                                                tokens / max(now.sum(), 1), wanted)
+    return F.greatest(F.lit(least_rate), wanted_rate(pull))
 
 
 def copies(rate: Column, key: Column) -> Column:

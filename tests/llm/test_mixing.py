@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stellate.llm.mixing import mix_documents, plan_mix
+from stellate.llm.mixing import fit_rates, mix_documents, plan_mix
 from tests.llm.texts import ODD, documents, invent
 
 SHARES = {"a": 0.5, "b": 0.3, "c": 0.2}
@@ -46,3 +46,22 @@ def test_odd_rows_and_missing_labels(spark, corpus):
         assert plan_mix(odd, known, SHARES).count() == len(ODD) + 1
         assert mix_documents(odd, known, SHARES, 1.0).count() >= len(ODD) + 1
         assert mix_documents(odd.limit(0), known, SHARES).count() == 0
+
+
+def share_of_first(spark, rows, wanted, least_rate=0.0):
+    members = spark.createDataFrame(rows, "tokens long, membership array<double>")
+    rates = members.withColumn("rate", fit_rates(members, ["a", "b"], {"a": wanted, "b": 1 - wanted}, least_rate)).collect()
+    assert min(r.rate for r in rates) >= least_rate
+    return sum(r.tokens * r.rate * r.membership[0] for r in rates) / sum(r.tokens * r.rate for r in rates)
+
+
+@pytest.mark.parametrize("least_rate", [0.0, 1.0])
+def test_documents_of_almost_equal_memberships_meet_the_targets(spark, least_rate):
+    rows = [(100, [0.45, 0.55])] * 500 + [(100, [0.55, 0.45])] * 500
+    assert share_of_first(spark, rows, 0.53, least_rate) == pytest.approx(0.53, abs=0.002)
+
+
+def test_a_share_out_of_reach_is_reported(spark, caplog):
+    rows = [(100, [0.45, 0.55])] * 500 + [(100, [0.55, 0.45])] * 500
+    assert share_of_first(spark, rows, 0.7) == pytest.approx(0.55, abs=0.01)
+    assert "wanted are 0.7" in caplog.text
