@@ -22,8 +22,9 @@ from stellate.session import materialize
 SIMILARITY = 0.8
 TREES, DEPTH, LEAST_DEPTH = 16, 6, 3
 TARGET_RECALL = 0.999
-#: Shingles that one block of a cluster holds on average; two blocks are in memory at a time.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles and texts that one block of a cluster holds at most on average; two blocks are in memory at a time, and a number
+#: for each pair of their texts.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2500
 
 _RANDOM = np.random.default_rng(41)
 _FLIPS = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
@@ -164,10 +165,11 @@ def verify_clusters(documents: DataFrame, texts: DataFrame, clusters: DataFrame,
                     similarity: float = SIMILARITY) -> DataFrame:
     """``text_key``, ``n_links`` and ``root`` for texts with a verified partner, a row for each pair of blocks.
 
-    A cluster is split into as many blocks as its shingles need, and each pair of blocks is compared by a task.
+    A cluster is split into as many blocks as its shingles and texts need, and each pair of blocks is compared by a task.
     """
     sized = clusters.join(texts.select("text_key", "n_shingles"), "text_key")
-    blocks = (sized.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    blocks = sized.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS))
+                                          .cast("int").alias("blocks"))
     placed = sized.join(blocks, "cluster").select(
         "text_key", "cluster", "blocks", F.expr("pmod(hash(text_key), blocks)").alias("block"))
     wanted = (_keyed(documents).groupBy("text_key").agg(F.first("text").alias("text"))).join(placed, "text_key")

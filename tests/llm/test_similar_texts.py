@@ -36,8 +36,10 @@ def sample():
 
 def test_groups_match_all_pairs(spark, monkeypatch):
     texts = sample()
-    for block in (similar_texts.BLOCK_SHINGLES, 700):  # the second parts a class among several tasks
-        monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", block)
+    whole = similar_texts.BLOCK_SHINGLES, similar_texts.BLOCK_TEXTS
+    for most_shingles, most_texts in (whole, (700, whole[1]), (whole[0], 5)):  # the last two part a class among several tasks
+        monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", most_shingles)
+        monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", most_texts)
         rows = group_similar_documents(documents(spark, texts, 0)).collect()
         assert sorted((r.doc_id, r.class_id, r.n_links) for r in rows) == \
             [(i, *group) for i, group in enumerate(plain_groups(texts))]
