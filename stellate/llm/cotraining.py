@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stellate.llm.linear import SparseRows, fit_calibration, fit_logistic, sigmoid
-from stellate.llm.ngrams import (FEATURES, WIDTH, bounded_sample, fit_in_one_task, margins, sparse_features,
+from stellate.llm.ngrams import (FEATURES, WIDTH, Family, bounded_sample, families, fit_in_one_task, margins, sparse_features,
                                  summed_features)
 from stellate.llm.words import batch_words, mix, slices, text_bytes
 from stellate.session import materialize
@@ -82,9 +82,10 @@ class TwoViewModel:
     calibration: np.ndarray
     alone: tuple[np.ndarray, np.ndarray]
 
-    def margins(self, batch: pa.RecordBatch) -> np.ndarray:
-        x = metadata_features(batch)
-        return np.column_stack([margins(batch["text"], self.weights, self.bias),
+    def margins(self, batch: pa.RecordBatch, found: list[Family] | None = None, metadata: np.ndarray | None = None) -> np.ndarray:
+        """Both margins of each document, from its features if these are known."""
+        x = metadata_features(batch) if metadata is None else metadata
+        return np.column_stack([margins(batch["text"], self.weights, self.bias, found),
                                 x @ self.metadata[:-1] + self.metadata[-1]])
 
     def probability(self, both: np.ndarray) -> np.ndarray:
@@ -126,15 +127,14 @@ def pseudo_label(documents: DataFrame, model: TwoViewModel, confident: float = C
         for batch in batches:
             for i, j in slices(batch["text"]):
                 part = batch.slice(i, j - i)
-                both, metadata = model.margins(part), metadata_features(part)
+                found, metadata = families(part["text"]), metadata_features(part)
+                both = model.margins(part, found, metadata)
                 by_text, by_metadata = (sigmoid(slope * both[:, view] + shift) for view, (slope, shift) in enumerate(model.alone))
+                for_text, for_metadata = (np.where(p >= confident, 1, np.where(p <= 1 - confident, 0, -1)) for p in (by_metadata, by_text))
+                sums[:, :WIDTH] += summed_features(found, for_text, 2)
                 for good in (0, 1):
-                    for_text = (by_metadata if good else 1 - by_metadata) >= confident
-                    for_metadata = (by_text if good else 1 - by_text) >= confident
-                    counts[good] += for_text.sum(), for_metadata.sum()
-                    if for_text.any():
-                        sums[good, :WIDTH] += summed_features(part["text"], for_text.astype(np.float64))
-                    sums[good, WIDTH:] += for_metadata @ metadata
+                    counts[good] += (for_text == good).sum(), (for_metadata == good).sum()
+                    sums[good, WIDTH:] += (for_metadata == good) @ metadata
         pieces = [(good, start, row[start:start + PIECE]) for good, row in enumerate(sums) for start in range(0, width, PIECE)]
         pieces += [(good, width, row) for good, row in enumerate(counts)]
         yield pa.RecordBatch.from_arrays(

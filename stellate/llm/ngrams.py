@@ -56,24 +56,30 @@ def families(texts: pa.Array) -> list[Family]:
     return out
 
 
-def margins(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The linear model's margin of each text: mean weight per family, summed over the families."""
+def margins(texts: pa.Array, weights: np.ndarray, bias: float, found: list[Family] | None = None) -> np.ndarray:
+    """The linear model's margin of each text: mean weight per family, summed over the families (``found``, if known)."""
     out = np.full(len(texts), bias)
-    for f in families(texts):
+    for f in families(texts) if found is None else found:
         total = np.zeros(len(f.index) + 1)
         np.cumsum(weights[f.index], out=total[1:])
         out += SCALE * (total[f.last] - total[f.first]) / np.maximum(f.last - f.first, 1)
     return out
 
 
-def summed_features(texts: pa.Array, shares: np.ndarray) -> np.ndarray:
-    """The features of all texts (see ``sparse_features``), each times its text's share, added up."""
-    out = np.zeros(WIDTH)
-    for f in families(texts):
+def summed_features(found: list[Family], groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """A row for each group: the features (see ``sparse_features``) of its texts added up. Texts of group -1 count nowhere."""
+    out = np.zeros(n_groups * WIDTH)
+    for f in found:
+        if not len(f.index):
+            continue
         length = f.last - f.first
-        at = np.repeat(f.first - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
-        out += np.bincount(f.index[at], np.repeat(SCALE * shares / np.maximum(length, 1), length), WIDTH)
-    return out
+        # features between two texts belong to none; they get the share 0
+        spans = np.column_stack([length, np.diff(np.r_[f.first, len(f.index)]) - length]).ravel()
+        shares = np.column_stack([np.where(groups >= 0, SCALE / np.maximum(length, 1), 0), np.zeros(len(length))]).ravel()
+        rows = np.repeat(np.maximum(groups, 0) * WIDTH, 2)
+        start = f.first[0] if len(f.first) else len(f.index)
+        out += np.bincount(f.index[start:] + np.repeat(rows, spans), np.repeat(shares, spans), len(out))
+    return out.reshape(n_groups, WIDTH)
 
 
 def sparse_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
