@@ -1,16 +1,18 @@
-"""A word-pair language model with Katz backoff, learned from a corpus and applied to all of it.
+"""A three-word language model with Katz backoff, learned from a corpus and applied to all of it.
 
-Seen pairs keep a Good-Turing discounted share of their context; what the discounts free goes to the unseen words, in
-proportion to their own frequency and normalised exactly.
+A word seen after the two words before it keeps a Good-Turing discounted share of that context. What the discounts free goes
+to the words not seen there, in proportion to their probability after one word less, which is worked out the same way, down
+to single words. The backoff weights are normalised exactly.
 
-Texts are worked through in chunks of some megabytes. A chunk sends its distinct words, then its distinct word pairs, to
-the parts of the corpus-wide count tables that hold them; each part adds up what all chunks sent, stores its share of the
-table, and answers every chunk with the totals it needs. So each count crosses the network once per chunk, no task holds
-more than a part or a chunk, and very frequent contexts are spread over all parts.
+Texts are worked through in chunks of some megabytes. A chunk sends its distinct words, then its distinct runs of two and of
+three words, to the parts of the corpus-wide count tables that hold them; each part adds up what all chunks sent and answers
+every chunk with the totals it needs. So each count crosses the network once per chunk, no task holds more than a part or a
+chunk, and very frequent contexts are spread over all parts. Chunks are stored in buckets and never move.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,10 +20,13 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from stellate.llm.words import batch_words, slices
-from stellate.session import materialize
+from stellate.llm.words import batch_words, mix, slices
+from stellate.session import materialize, new_work_path
 
+#: Longest run of words that is counted.
+ORDER = 3
 CHUNK_BYTES = 8 << 20
 TOKENS_PER_PART = 2_000_000
 #: Contexts with a larger share of all tokens than this are spread over the parts.
@@ -31,6 +36,8 @@ DISCOUNTED = 5
 END = np.uint64(0x5BD1E995C2B2AE35)
 #: Word numbers on the wire: 0 for words unseen in training, 1 for the start of a text, then the known ones.
 UNKNOWN, START, FIRST = 0, 1, 2
+#: A run's id is that of its context times this, plus its last word's number: exact below 2**32 known words, a hash beyond.
+ID_STEP = (1 << 32) + 15
 
 EXCHANGED = "role string, part int, chunk long, data binary, context long, sums array<double>"
 
@@ -93,6 +100,17 @@ def for_training(held_out: list[bool], bounds: np.ndarray) -> np.ndarray:
     return np.repeat(~np.array(held_out, bool), np.diff(bounds))
 
 
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Writes the chunks in buckets, so that what joins them is shuffled, not they."""
+    spark = rows.sparkSession
+    name = f"chunks_{uuid.uuid4().hex}"
+    (rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").sortBy("chunk")
+     .option("path", new_work_path(spark, "tmp/chunks")).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files lie outside the warehouse and stay
+    return stored
+
+
 def exchange(chunks: DataFrame, ask: Callable, answer: Callable) -> DataFrame:
     """Lets chunks ask the parts of a table. ``ask`` maps a chunk to (part, data); ``answer`` a part's data to rows."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +130,13 @@ def exchange(chunks: DataFrame, ask: Callable, answer: Callable) -> DataFrame:
     return materialize(asked.groupBy("part").applyInArrow(reply, EXCHANGED), "counts")
 
 
-def with_answers(chunks: DataFrame, exchanged: DataFrame, name: str) -> DataFrame:
-    """The chunks with the answers of all parts, in order of part."""
-    answers = (exchanged.where("role = 'answer'").groupBy("chunk")
-               .agg(F.sort_array(F.collect_list(F.struct("part", "data"))).alias(name)))
-    return chunks.join(answers, "chunk", "left")
+def with_answers(chunks: DataFrame, exchanged: DataFrame, step: Callable, schema: str) -> DataFrame:
+    """Maps each chunk and its answers, a dictionary by part, to an Arrow table with ``step``."""
+    def apply(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return step(own.to_pylist()[0], dict(zip(answers["part"].to_pylist(), answers["data"].to_pylist(), strict=True)))
+
+    answers = exchanged.where("role = 'answer'").select("chunk", "part", "data")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(apply, schema)
 
 
 def sums(exchanged: DataFrame) -> dict[int, np.ndarray]:
@@ -148,7 +168,6 @@ def count_words(chunks: DataFrame, parts: int) -> DataFrame:
         number[np.argsort(-total, kind="stable")] = np.arange(len(words)) * parts + part + FIRST
         number[total == 0] = UNKNOWN
         yield _row("sum", context=-1, sums=[float(total.sum()), float((total > 0).sum())])
-        yield _row("table", part, data=pack(words[total > 0], number[total > 0], total[total > 0]))
         at = 0
         for chunk, (own, _) in zip(chunks_, asked, strict=True):
             mine = place[at:at + len(own)]
@@ -158,101 +177,154 @@ def count_words(chunks: DataFrame, parts: int) -> DataFrame:
     return exchange(chunks, ask, answer)
 
 
-def known_words(row: dict, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number and corpus count of each distinct word of a chunk."""
-    words = np.cumsum(unpack(row["words"])[0].view(np.uint64))
-    home = words % np.uint64(parts)
-    number, count = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-    for reply in row["word_answers"] or ():
-        mine = home == reply["part"]
-        number[mine], count[mine] = unpack(reply["data"])
-    return number, count
-
-
-class Pairs:
-    """The distinct (context, word) pairs of a chunk with a known context, in the order in which parts are asked."""
-
-    def __init__(self, row: dict, parts: int, tokens_learnt: float):
-        number, self.count = known_words(row, parts)
-        self.tokens, self.bounds = unpack(row["tokens"])[0], unpack(row["bounds"])[0]
-        word = number[self.tokens]
-        context = np.empty_like(word)
-        context[1:] = word[:-1]
-        context[self.bounds[:-1][np.diff(self.bounds) > 0]] = START
-        common = np.zeros(len(number) + 1, bool)
-        common[:-1] = self.count > FREQUENT * tokens_learnt
-        before = np.zeros_like(self.tokens)
-        before[1:] = self.tokens[:-1]
-        spread = common[before] | (context == START)
-        self.possible = np.flatnonzero(context != UNKNOWN)
-        c, w, s = context[self.possible], word[self.possible], spread[self.possible]
-        home = np.where(s, c + w, c) % parts
-        order = np.lexsort((w, c, home))
-        new = np.ones(len(order), bool)
-        new[1:] = (c[order][1:] != c[order][:-1]) | (w[order][1:] != w[order][:-1])
-        self.place = np.empty(len(order), np.int64)
-        self.place[order] = np.cumsum(new) - 1
-        first = order[new]
-        self.home, self.contexts, self.words = home[first], c[first], w[first]
-        self.spread, self.word_count = s[first], self.count[self.tokens[self.possible[first]]]
+class Runs:
+    """A chunk's tokens, its distinct runs of so many words, and what is known of each run.
+
+    Texts begin with a token for their start. ``word`` and ``run`` give each token's word and the run that ends with it, as
+    places in ``numbers`` and ``counts``, and in ``ids``, ``times`` (the run's count in training), ``chance`` (of its last
+    word after the others) and ``divisor`` (by which counts in its context become shares).
+    """
+
+    NAMES = ("bounds", "word", "run", "numbers", "counts", "ids", "times", "chance", "divisor")
+    REAL = ("chance", "divisor")
+
+    def __init__(self, **arrays: np.ndarray):
+        self.__dict__.update(arrays)
+
+    @classmethod
+    def unpack(cls, data: bytes) -> Runs:
+        return cls(**{name: a.view(np.float64) if name in cls.REAL else a
+                      for name, a in zip(cls.NAMES, unpack(data), strict=True)})
+
+    def pack(self) -> bytes:
+        return pack(*(getattr(self, name) for name in self.NAMES))
+
+    @classmethod
+    def of_words(cls, row: dict, answers: dict[int, bytes], parts: int, learnt: float, kinds: float) -> Runs:
+        """Runs of one word, from a chunk and the answers on its words."""
+        words = np.cumsum(unpack(row["words"])[0].view(np.uint64))
+        home = words % np.uint64(parts)
+        number, count = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        for part, data in answers.items():
+            mine = home == part
+            number[mine], count[mine] = unpack(data)
+        numbers, place = np.unique(np.r_[START, number], return_inverse=True)
+        counts = np.zeros(len(numbers), np.int64)
+        counts[place[1:]] = count
+        bounds = unpack(row["bounds"])[0]
+        word = np.insert(place[1:][unpack(row["tokens"])[0]], bounds[:-1], place[0])
+        times, chance = counts.copy(), (counts + 1) / (learnt + kinds + 1)
+        times[place[0]], chance[place[0]] = learnt + 1, 1
+        return cls(bounds=bounds + np.arange(len(bounds)), word=word, run=word, numbers=numbers, counts=counts, ids=numbers,
+                   times=times, chance=chance, divisor=np.full(len(numbers), learnt + kinds + 1))
+
+
+class LongerRuns:
+    """The distinct runs of one word more than ``shorter`` has, and the order in which parts are asked for them."""
+
+    def __init__(self, shorter: Runs, parts: int, learnt: float):
+        self.shorter = shorter
+        context = np.empty_like(shorter.run)
+        context[1:] = shorter.run[:-1]
+        start = shorter.bounds[:-1]
+        context[start] = shorter.run[start]
+        keys, self.run = np.unique(context * len(shorter.numbers) + shorter.word, return_inverse=True)
+        self.context, self.word = np.divmod(keys, len(shorter.numbers))
+        self.suffix = np.empty(len(keys), np.int64)
+        self.suffix[self.run] = shorter.run
+        number, before = shorter.numbers[self.word], shorter.times[self.context]
+        self.starts = number == START
+        wanted = np.flatnonzero((before > 0) & ~self.starts)
+        of, spread = shorter.ids[self.context[wanted]], before[wanted] > FREQUENT * learnt
+        home = mix(np.where(spread, of * ID_STEP + number[wanted], of).view(np.uint64)) % np.uint64(parts)
+        order = np.argsort(home.astype(np.min_scalar_type(parts)), kind="stable")
+        #: The runs to ask for, by part; then for each its part, context and whether that is spread.
+        self.asked, self.home, self.of, self.spread = wanted[order], home[order], of[order], spread[order]
 
     def parts(self) -> Iterator[tuple[int, slice]]:
         part, start = np.unique(self.home, return_index=True)
         for p, a, b in zip(part, start, [*start[1:], len(self.home)], strict=True):
             yield int(p), slice(int(a), int(b))
 
-
-def distinct_runs(contexts: np.ndarray) -> np.ndarray:
-    """Where a new context starts in a list that is ordered by context."""
-    return np.flatnonzero(np.diff(contexts, prepend=-1))
-
-
-def count_pairs(chunks: DataFrame, parts: int, learnt: float) -> DataFrame:
-    """Corpus-wide counts of word pairs, and for each context what its discounts and backoff weight follow from."""
+    def questions(self, held_out: list[bool]) -> Iterator[tuple[int, bytes]]:
+        count = np.bincount(self.run[for_training(held_out, self.shorter.bounds)], minlength=len(self.word))
+        for part, at in self.parts():
+            runs = self.asked[at]
+            yield part, pack(np.diff(self.of[at], prepend=0), self.shorter.numbers[self.word[runs]], count[runs],
+                             self.shorter.times[self.suffix[runs]], self.spread[at].astype(np.int64))
+
+    def known(self, answers: dict[int, bytes], keep: np.ndarray, frequent: dict[int, np.ndarray]) -> Runs:
+        """The runs with their counts and chances. Where a context was never seen, the shorter one's chance holds."""
+        shorter = self.shorter
+        common = np.array(sorted(frequent), np.int64)
+        common_facts = np.array([frequent[c] for c in common.tolist()]).reshape(-1, 2 + DISCOUNTED)
+        times, divisor = np.zeros(len(self.word), np.int64), np.ones(len(self.word))
+        chance = shorter.chance[self.suffix]
+        for part, at in self.parts():
+            runs, of, spread = self.asked[at], self.of[at], self.spread[at]
+            total, kind, *table = unpack(answers[part])
+            facts = np.column_stack([t.view(np.float64) for t in table])[kind[np.cumsum(starts_of(of)) - 1]]
+            facts[spread] = common_facts[np.searchsorted(common, of[spread])]
+            over, weight = context_weights(facts, keep, shorter.divisor[self.suffix[runs]])
+            times[runs], divisor[runs] = total, over
+            chance[runs] = np.where(total > 0, total * keep[np.minimum(total, DISCOUNTED + 1)] / over, weight * chance[runs])
+        times[self.starts] = shorter.times[self.context[self.starts]]
+        return Runs(bounds=shorter.bounds, word=shorter.word, run=self.run, numbers=shorter.numbers, counts=shorter.counts,
+                    ids=shorter.ids[self.context] * ID_STEP + shorter.numbers[self.word], times=times, chance=chance,
+                    divisor=divisor)
+
+
+def starts_of(contexts: np.ndarray) -> np.ndarray:
+    """Where a new context begins in a list that has equal ones side by side."""
+    new = np.ones(len(contexts), bool)
+    new[1:] = contexts[1:] != contexts[:-1]
+    return new
+
+
+def count_runs(chunks: DataFrame, parts: int, learnt: float, shorter_keep: np.ndarray | None) -> DataFrame:
+    """Corpus-wide counts of runs one word longer, and for each context what its discounts and backoff weight follow from.
+
+    ``shorter_keep`` has the discounts of the shorter runs; None for single words, whose counts are raised by one instead.
+    """
     def ask(row: dict) -> Iterator[tuple[int, bytes]]:
-        pairs = Pairs(row, parts, learnt)
-        learn = for_training(row["held_out"], pairs.bounds)[pairs.possible]
-        count = np.bincount(pairs.place[learn], minlength=len(pairs.words))
-        for part, at in pairs.parts():
-            yield part, pack(np.diff(pairs.contexts[at], prepend=0), pairs.words[at], count[at], pairs.word_count[at],
-                             pairs.spread[at].astype(np.int64))
+        return LongerRuns(Runs.unpack(row["runs"]), parts, learnt).questions(row["held_out"])
 
     def answer(part: int, chunks_: list[int], data: list[bytes]) -> Iterator[dict]:
         asked = [unpack(d) for d in data]
         lengths = [len(a[0]) for a in asked]
         contexts = np.concatenate([np.cumsum(a[0]) for a in asked])
-        words, count, word_count, spread = (np.concatenate([a[k] for a in asked]) for k in (1, 2, 3, 4))
+        words, count, shorter, spread = (np.concatenate([a[k] for a in asked]) for k in (1, 2, 3, 4))
         del asked
         order = np.lexsort((words, contexts))
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(contexts[order]) != 0) | (np.diff(words[order]) != 0)
+        new = starts_of(contexts[order]) | starts_of(words[order])
         place = np.empty(len(order), np.int64)
         place[order] = np.cumsum(new) - 1
         first = order[new]
         total = np.bincount(place, count, len(first)).astype(np.int64)
-        of, run = contexts[first], np.cumsum(np.diff(contexts[first], prepend=-1) != 0) - 1
-        own = np.empty(len(order), np.int64)
-        own[order] = run[np.cumsum(new) - 1]
-        followers = np.where(total > 0, word_count[first] + 1, 0)
+        begins = starts_of(contexts[first])
+        run = np.cumsum(begins) - 1
+        value = shorter[first] + 1 if shorter_keep is None else (
+            shorter[first] * shorter_keep[np.minimum(shorter[first], DISCOUNTED + 1)])
         facts = np.column_stack([np.bincount(run, values) for values in
-                                 (total, followers, *(total == r for r in range(1, DISCOUNTED + 1)))]).astype(np.int64)
+                                 (total, np.where(total > 0, value, 0), *(total == r for r in range(1, DISCOUNTED + 1)))])
         yield _row("sum", context=-1, sums=[float((total == r).sum()) for r in range(1, DISCOUNTED + 2)])
-        yield _row("table", part, data=pack(of[total > 0], words[first][total > 0], total[total > 0]))
-        starts = distinct_runs(of)
-        for at in np.flatnonzero(spread[first][starts]):
-            yield _row("sum", context=int(of[starts[at]]), sums=facts[at].astype(float).tolist())
+        for at in np.flatnonzero(spread[first][begins]):
+            yield _row("sum", context=int(contexts[first[begins][at]]), sums=facts[at].tolist())
+        alike = mix((facts.view(np.uint64) * mix(np.arange(1, facts.shape[1] + 1, dtype=np.uint64))).sum(axis=1))
         at = 0
         for chunk, length in zip(chunks_, lengths, strict=True):
-            here = slice(at, at + length)
+            here = place[at:at + length]
+            own = run[here[starts_of(contexts[at:at + length])]]
             at += length
-            wanted = facts[own[here][distinct_runs(contexts[here])]]
-            yield _row("answer", part, chunk, pack(total[place[here]], *wanted.T))
+            # Most contexts have the same few facts, so each combination is sent once.
+            _, example, kind = np.unique(alike[own], return_index=True, return_inverse=True)
+            yield _row("answer", part, chunk, pack(total[here], kind, *facts[own[example]].T))
 
     return exchange(chunks, ask, answer)
 
 
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
-    """The share that a pair seen r times keeps, for r from 0; counts above ``DISCOUNTED`` keep all.
+    """The share that a run seen r times keeps, for r from 0; counts above ``DISCOUNTED`` keep all.
 
     Good-Turing with Katz's correction. Where a small corpus gives no usable value, a fixed amount is taken off the count.
     """
@@ -268,61 +340,29 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return keep
 
 
-def context_weights(facts: np.ndarray, keep: np.ndarray, mass: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each context the divisor of its pairs' counts, and the weight of the words not seen after it.
+def context_weights(facts: np.ndarray, keep: np.ndarray, shorter_divisor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context the divisor of its counts, and the weight of the words not seen after it.
 
-    A row of ``facts`` has the context's count, the summed counts (plus one each) of the words seen after it, and how many
-    of those were seen once, twice, and so on; ``mass`` is that sum over all words. If no count of a context is
-    discounted, its divisor is one higher, which leaves room for unseen words.
+    A row of ``facts`` has the context's count, the summed discounted counts that the words seen after it have in the context
+    one word shorter, and how many of them were seen once, twice, and so on. Over ``shorter_divisor`` that sum is the chance
+    of these words there. If no count of a context is discounted, its divisor is one higher, which leaves room for unseen
+    words.
     """
-    count, seen, by_count = facts[:, 0], facts[:, 1] / mass, facts[:, 2:]
+    count, seen, by_count = facts[:, 0], facts[:, 1] / shorter_divisor, facts[:, 2:]
     freed = by_count @ (np.arange(1, DISCOUNTED + 1) * (1 - keep[1:DISCOUNTED + 1]))
     divisor = np.maximum(np.where(freed > 0, count, count + 1), 1)
     return divisor, np.where(count > 0, np.where(freed > 0, freed, 1.0) / divisor / (1 - seen), 1.0)
 
 
-def score_chunks(chunks: DataFrame, parts: int, learnt: float, kinds: float, keep: np.ndarray,
-                 frequent: dict[int, np.ndarray]) -> DataFrame:
-    """The log10 probability of every text, by word frequency alone (``base_score``) and by the pair model (``score``)."""
-    mass = learnt + kinds + 1
-    common = np.array(sorted(frequent), np.int64)
-    common_facts = np.array([frequent[c] for c in common.tolist()]).reshape(-1, 2 + DISCOUNTED)
-
-    def chances(row: dict, pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability by frequency, and given the word before it."""
-        alone = (pairs.count[pairs.tokens] + 1) / mass
-        seen = np.zeros(len(pairs.words), np.int64)
-        facts = np.zeros((len(pairs.words), 2 + DISCOUNTED))
-        replies = {r["part"]: r["data"] for r in row["pair_answers"] or ()}
-        for part, at in pairs.parts():
-            seen[at], *table = unpack(replies[part])
-            facts[at] = np.column_stack(table)[np.cumsum(np.diff(pairs.contexts[at], prepend=-1) != 0) - 1]
-        facts[pairs.spread] = common_facts[np.searchsorted(common, pairs.contexts[pairs.spread])]
-        divisor, weight = context_weights(facts, keep, mass)
-        kept = seen * keep[np.minimum(seen, DISCOUNTED + 1)] / divisor
-        chance = alone.copy()
-        chance[pairs.possible] = np.where(seen[pairs.place] > 0, kept[pairs.place],
-                                          weight[pairs.place] * alone[pairs.possible])
-        return alone, chance
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1).to_pylist()[0]
-                pairs = Pairs(row, parts, learnt)
-                alone, chance = chances(row, pairs)
-                known, base, whole = (np.diff(np.r_[0.0, np.cumsum(v)][pairs.bounds])
-                                      for v in (pairs.count[pairs.tokens] > 0, np.log10(alone), np.log10(chance)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type),
-                     pa.array(row["held_out"], pa.bool_()), pa.array(np.diff(pairs.bounds)),
-                     pa.array(known.astype(np.int64)), pa.array(np.full(len(known), int(learnt))),
-                     pa.array(base), pa.array(whole)],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
-    return chunks.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                    "base_score double, score double")
+def score_texts(row: dict, runs: Runs, learnt: float, kinds: float, kind: pa.DataType) -> pa.Table:
+    """The log10 probability of a chunk's texts, by word frequency alone (``base_score``) and by the model (``score``)."""
+    started = runs.numbers == START
+    alone = np.where(started, 0.0, np.log10((runs.counts + 1) / (learnt + kinds + 1)))
+    known, base, score = (np.add.reduceat(values, runs.bounds[:-1]) for values in (
+        ((runs.counts > 0) & ~started)[runs.word].astype(np.int64), alone[runs.word], np.log10(runs.chance)[runs.run]))
+    return pa.table({"doc_id": pa.array(row["doc_ids"], kind), "held_out": pa.array(row["held_out"], pa.bool_()),
+                     "n_tokens": np.diff(runs.bounds) - 1, "n_known": known,
+                     "train_tokens": np.full(len(known), int(learnt)), "base_score": base, "score": score})
 
 
 def score_corpus(documents: DataFrame) -> DataFrame:
@@ -332,15 +372,34 @@ def score_corpus(documents: DataFrame) -> DataFrame:
     of its own, so NULL and empty texts have one. Repeated rows count, and are scored, as often as they occur. Without
     training documents every token has the same probability.
     """
-    chunks = materialize(encode_chunks(documents), "chunks")
+    chunks = in_buckets(encode_chunks(documents))
     parts = max(1, -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_PART))
-    words = count_words(chunks, parts)
-    learnt, kinds = sums(words).get(-1, np.zeros(2)).tolist()
-    numbered = with_answers(chunks, words, "word_answers")
-    pairs = count_pairs(numbered, parts, learnt)
-    frequent = sums(pairs)
-    keep = discounts(frequent.pop(-1, np.zeros(DISCOUNTED + 1)))
-    return score_chunks(with_answers(numbered, pairs, "pair_answers"), parts, learnt, kinds, keep, frequent)
+    answers = count_words(chunks, parts)
+    learnt, kinds = sums(answers).get(-1, np.zeros(2)).tolist()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    ids = pa.list_(to_arrow_type(documents.schema["doc_id"].dataType))
+
+    def keep_runs(row: dict, runs: Runs) -> pa.Table:
+        return pa.table({"chunk": [row["chunk"]], "doc_ids": pa.array([row["doc_ids"]], ids),
+                         "held_out": pa.array([row["held_out"]], pa.list_(pa.bool_())), "runs": pa.array([runs.pack()], pa.binary())})
+
+    stored = f"chunk long, doc_ids array<{id_type}>, held_out array<boolean>, runs binary"
+    chunks = in_buckets(with_answers(
+        chunks, answers, lambda row, a: keep_runs(row, Runs.of_words(row, a, parts, learnt, kinds)), stored))
+    keep = None
+    for order in range(2, ORDER + 1):
+        answers = count_runs(chunks, parts, learnt, keep)
+        frequent = sums(answers)
+        keep = discounts(frequent.pop(-1, np.zeros(DISCOUNTED + 1)))
+
+        def longer(row: dict, a: dict[int, bytes], keep: np.ndarray = keep, frequent: dict = frequent) -> Runs:
+            return LongerRuns(Runs.unpack(row["runs"]), parts, learnt).known(a, keep, frequent)
+
+        if order < ORDER:
+            chunks = in_buckets(with_answers(chunks, answers, lambda row, a, f=longer: keep_runs(row, f(row, a)), stored))
+    return with_answers(chunks, answers, lambda row, a: score_texts(row, longer(row, a), learnt, kinds, ids.value_type),
+                        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                        "base_score double, score double")
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
