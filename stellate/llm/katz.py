@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stellate.llm.words import batch_words, mix, slices
-from stellate.session import materialize, new_work_path
+from stellate.session import delete_path, materialize, new_work_path, staged_copies
 
 #: Longest run of words that is counted.
 ORDER = 3
@@ -43,19 +43,24 @@ EXCHANGED = "role string, part int, chunk long, data binary, context long, sums
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Eight-byte arrays, compressed byte by byte position, so that small numbers take little room."""
-    head = np.array([len(arrays), *map(len, arrays)], np.int64).tobytes()
-    return zstandard.compress(head + b"".join(np.ascontiguousarray(a).view(np.uint8).reshape(-1, 8).T.tobytes()
-                                              for a in arrays), 3)
+    """Eight-byte arrays, cut to the bytes that their largest number needs and compressed byte by byte position."""
+    small = [np.ascontiguousarray(a).view(np.uint64) for a in arrays]
+    small = [a.astype(np.min_scalar_type(int(a.max(initial=0)))) for a in small]
+    head = np.array([len(small), *map(len, small), *(a.itemsize for a in small)], np.int64).tobytes()
+    return zstandard.compress(head + b"".join(a.view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in small), 3)
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
     """The arrays as integers; ``view`` them where they were not."""
     raw = np.frombuffer(zstandard.decompress(data), np.uint8)
     n = int(raw[:8].view(np.int64)[0])
-    sizes = raw[8:8 * (n + 1)].view(np.int64)
-    ends = 8 * (n + 1) + np.cumsum(sizes) * 8
-    return [np.ascontiguousarray(raw[e - 8 * s:e].reshape(8, -1).T).view(np.int64).ravel() for s, e in zip(sizes, ends, strict=True)]
+    lengths, widths = raw[8:8 * (2 * n + 1)].view(np.int64).reshape(2, n)
+    at, out = 8 * (2 * n + 1), []
+    for length, width in zip(lengths.tolist(), widths.tolist(), strict=True):
+        whole = raw[at:at + length * width].reshape(width, length)
+        out.append(np.ascontiguousarray(whole.T).view(f"u{width}").ravel().astype(np.uint64).view(np.int64))
+        at += length * width
+    return out
 
 
 def _row(role: str, part: int | None = None, chunk: int | None = None, data: bytes | None = None,
@@ -100,15 +105,15 @@ def for_training(held_out: list[bool], bounds: np.ndarray) -> np.ndarray:
     return np.repeat(~np.array(held_out, bool), np.diff(bounds))
 
 
-def in_buckets(rows: DataFrame) -> DataFrame:
-    """Writes the chunks in buckets, so that what joins them is shuffled, not they."""
+def in_buckets(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Writes the chunks in buckets, so that what joins them is shuffled, not they. Returns them and their folder."""
     spark = rows.sparkSession
-    name = f"chunks_{uuid.uuid4().hex}"
+    name, path = f"chunks_{uuid.uuid4().hex}", new_work_path(spark, "tmp/chunks")
     (rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").sortBy("chunk")
-     .option("path", new_work_path(spark, "tmp/chunks")).saveAsTable(name))
+     .option("path", path).saveAsTable(name))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name: the files lie outside the warehouse and stay
-    return stored
+    return stored, path
 
 
 def exchange(chunks: DataFrame, ask: Callable, answer: Callable) -> DataFrame:
@@ -181,23 +186,34 @@ class Runs:
     """A chunk's tokens, its distinct runs of so many words, and what is known of each run.
 
     Texts begin with a token for their start. ``word`` and ``run`` give each token's word and the run that ends with it, as
-    places in ``numbers`` and ``counts``, and in ``ids``, ``times`` (the run's count in training), ``chance`` (of its last
+    places in ``numbers`` and ``counts``, and in ``ids`` (the same in all chunks), ``times`` (the run's count in training), ``chance`` (of its last
     word after the others) and ``divisor`` (by which counts in its context become shares).
     """
 
-    NAMES = ("bounds", "word", "run", "numbers", "counts", "ids", "times", "chance", "divisor")
+    NAMES = ("bounds", "word", "run", "numbers", "counts", "times", "chance", "divisor")
     REAL = ("chance", "divisor")
 
     def __init__(self, **arrays: np.ndarray):
         self.__dict__.update(arrays)
 
     @classmethod
-    def unpack(cls, data: bytes) -> Runs:
-        return cls(**{name: a.view(np.float64) if name in cls.REAL else a
+    def unpack(cls, data: bytes, size: int) -> Runs:
+        """Packed runs of ``size`` words. Their ids follow from the words."""
+        runs = cls(**{name: a.view(np.float64) if name in cls.REAL else a
                       for name, a in zip(cls.NAMES, unpack(data), strict=True)})
+        if size == 1:
+            runs.run = runs.word
+        number = runs.numbers[runs.word]
+        ids = number
+        for _ in range(size - 1):
+            ids = shifted(ids, runs.bounds) * ID_STEP + number
+        runs.ids = np.empty(len(runs.times), np.int64)
+        runs.ids[runs.run] = ids
+        return runs
 
     def pack(self) -> bytes:
-        return pack(*(getattr(self, name) for name in self.NAMES))
+        return pack(*(getattr(self, name) if name != "run" or self.run is not self.word else np.zeros(0, np.int64)
+                      for name in self.NAMES))
 
     @classmethod
     def of_words(cls, row: dict, answers: dict[int, bytes], parts: int, learnt: float, kinds: float) -> Runs:
@@ -215,8 +231,7 @@ class Runs:
         word = np.insert(place[1:][unpack(row["tokens"])[0]], bounds[:-1], place[0])
         times, chance = counts.copy(), (counts + 1) / (learnt + kinds + 1)
         times[place[0]], chance[place[0]] = learnt + 1, 1
-        return cls(bounds=bounds + np.arange(len(bounds)), word=word, run=word, numbers=numbers, counts=counts, ids=numbers,
-                   times=times, chance=chance, divisor=np.full(len(numbers), learnt + kinds + 1))
+        return cls(bounds=bounds + np.arange(len(bounds)), word=word, run=word, numbers=numbers, counts=counts, times=times, chance=chance, divisor=np.full(len(numbers), learnt + kinds + 1))
 
 
 class LongerRuns:
@@ -224,11 +239,7 @@ class LongerRuns:
 
     def __init__(self, shorter: Runs, parts: int, learnt: float):
         self.shorter = shorter
-        context = np.empty_like(shorter.run)
-        context[1:] = shorter.run[:-1]
-        start = shorter.bounds[:-1]
-        context[start] = shorter.run[start]
-        keys, self.run = np.unique(context * len(shorter.numbers) + shorter.word, return_inverse=True)
+        keys, self.run = np.unique(shifted(shorter.run, shorter.bounds) * len(shorter.numbers) + shorter.word, return_inverse=True)
         self.context, self.word = np.divmod(keys, len(shorter.numbers))
         self.suffix = np.empty(len(keys), np.int64)
         self.suffix[self.run] = shorter.run
@@ -270,8 +281,15 @@ class LongerRuns:
             chance[runs] = np.where(total > 0, total * keep[np.minimum(total, DISCOUNTED + 1)] / over, weight * chance[runs])
         times[self.starts] = shorter.times[self.context[self.starts]]
         return Runs(bounds=shorter.bounds, word=shorter.word, run=self.run, numbers=shorter.numbers, counts=shorter.counts,
-                    ids=shorter.ids[self.context] * ID_STEP + shorter.numbers[self.word], times=times, chance=chance,
-                    divisor=divisor)
+                    times=times, chance=chance, divisor=divisor)
+
+
+def shifted(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each token's predecessor's value. The start of a text is its own predecessor."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[bounds[:-1]] = values[bounds[:-1]]
+    return out
 
 
 def starts_of(contexts: np.ndarray) -> np.ndarray:
@@ -281,13 +299,13 @@ def starts_of(contexts: np.ndarray) -> np.ndarray:
     return new
 
 
-def count_runs(chunks: DataFrame, parts: int, learnt: float, shorter_keep: np.ndarray | None) -> DataFrame:
-    """Corpus-wide counts of runs one word longer, and for each context what its discounts and backoff weight follow from.
+def count_runs(chunks: DataFrame, size: int, parts: int, learnt: float, shorter_keep: np.ndarray | None) -> DataFrame:
+    """Corpus-wide counts of runs of ``size`` words, and for each context what its discounts and backoff weight follow from.
 
     ``shorter_keep`` has the discounts of the shorter runs; None for single words, whose counts are raised by one instead.
     """
     def ask(row: dict) -> Iterator[tuple[int, bytes]]:
-        return LongerRuns(Runs.unpack(row["runs"]), parts, learnt).questions(row["held_out"])
+        return LongerRuns(Runs.unpack(row["runs"], size - 1), parts, learnt).questions(row["held_out"])
 
     def answer(part: int, chunks_: list[int], data: list[bytes]) -> Iterator[dict]:
         asked = [unpack(d) for d in data]
@@ -295,26 +313,26 @@ def count_runs(chunks: DataFrame, parts: int, learnt: float, shorter_keep: np.nd
         contexts = np.concatenate([np.cumsum(a[0]) for a in asked])
         words, count, shorter, spread = (np.concatenate([a[k] for a in asked]) for k in (1, 2, 3, 4))
         del asked
-        order = np.lexsort((words, contexts))
-        new = starts_of(contexts[order]) | starts_of(words[order])
-        place = np.empty(len(order), np.int64)
-        place[order] = np.cumsum(new) - 1
-        first = order[new]
-        total = np.bincount(place, count, len(first)).astype(np.int64)
-        begins = starts_of(contexts[first])
-        run = np.cumsum(begins) - 1
+        known, context = np.unique(contexts, return_inverse=True)
+        kinds, word = np.unique(words, return_inverse=True)
+        runs, place = np.unique(context * len(kinds) + word, return_inverse=True)
+        first = np.empty(len(runs), np.int64)
+        first[place] = np.arange(len(place))
+        total = np.bincount(place, count, len(runs)).astype(np.int64)
+        run = runs // max(len(kinds), 1)
+        begins = starts_of(run)
         value = shorter[first] + 1 if shorter_keep is None else (
             shorter[first] * shorter_keep[np.minimum(shorter[first], DISCOUNTED + 1)])
         facts = np.column_stack([np.bincount(run, values) for values in
                                  (total, np.where(total > 0, value, 0), *(total == r for r in range(1, DISCOUNTED + 1)))])
         yield _row("sum", context=-1, sums=[float((total == r).sum()) for r in range(1, DISCOUNTED + 2)])
         for at in np.flatnonzero(spread[first][begins]):
-            yield _row("sum", context=int(contexts[first[begins][at]]), sums=facts[at].tolist())
+            yield _row("sum", context=int(known[at]), sums=facts[at].tolist())
         alike = mix((facts.view(np.uint64) * mix(np.arange(1, facts.shape[1] + 1, dtype=np.uint64))).sum(axis=1))
         at = 0
         for chunk, length in zip(chunks_, lengths, strict=True):
             here = place[at:at + length]
-            own = run[here[starts_of(contexts[at:at + length])]]
+            own = context[at:at + length][starts_of(context[at:at + length])]
             at += length
             # Most contexts have the same few facts, so each combination is sent once.
             _, example, kind = np.unique(alike[own], return_index=True, return_inverse=True)
@@ -372,32 +390,44 @@ def score_corpus(documents: DataFrame) -> DataFrame:
     of its own, so NULL and empty texts have one. Repeated rows count, and are scored, as often as they occur. Without
     training documents every token has the same probability.
     """
-    chunks = in_buckets(encode_chunks(documents))
-    parts = max(1, -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_PART))
-    answers = count_words(chunks, parts)
-    learnt, kinds = sums(answers).get(-1, np.zeros(2)).tolist()
+    spark = documents.sparkSession
     id_type = documents.schema["doc_id"].dataType.simpleString()
     ids = pa.list_(to_arrow_type(documents.schema["doc_id"].dataType))
 
-    def keep_runs(row: dict, runs: Runs) -> pa.Table:
+    def row_of(row: dict, runs: Runs) -> pa.Table:
         return pa.table({"chunk": [row["chunk"]], "doc_ids": pa.array([row["doc_ids"]], ids),
                          "held_out": pa.array([row["held_out"]], pa.list_(pa.bool_())), "runs": pa.array([runs.pack()], pa.binary())})
 
     stored = f"chunk long, doc_ids array<{id_type}>, held_out array<boolean>, runs binary"
-    chunks = in_buckets(with_answers(
-        chunks, answers, lambda row, a: keep_runs(row, Runs.of_words(row, a, parts, learnt, kinds)), stored))
-    keep = None
-    for order in range(2, ORDER + 1):
-        answers = count_runs(chunks, parts, learnt, keep)
+    chunks, path = in_buckets(encode_chunks(documents))
+    parts = max(1, -(-(chunks.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_PART))
+    with staged_copies(spark):
+        answers = count_words(chunks, parts)
+        learnt, kinds = sums(answers).get(-1, np.zeros(2)).tolist()
+        numbered = in_buckets(with_answers(
+            chunks, answers, lambda row, a: row_of(row, Runs.of_words(row, a, parts, learnt, kinds)), stored))
+    delete_path(spark, path)
+    chunks, path = numbered
+
+    def longer(size: int, keep: np.ndarray, frequent: dict[int, np.ndarray]) -> Callable[[dict, dict], Runs]:
+        return lambda row, a: LongerRuns(Runs.unpack(row["runs"], size - 1), parts, learnt).known(a, keep, frequent)
+
+    def discounts_of(answers: DataFrame) -> tuple[np.ndarray, dict[int, np.ndarray]]:
         frequent = sums(answers)
-        keep = discounts(frequent.pop(-1, np.zeros(DISCOUNTED + 1)))
-
-        def longer(row: dict, a: dict[int, bytes], keep: np.ndarray = keep, frequent: dict = frequent) -> Runs:
-            return LongerRuns(Runs.unpack(row["runs"]), parts, learnt).known(a, keep, frequent)
+        return discounts(frequent.pop(-1, np.zeros(DISCOUNTED + 1))), frequent
 
-        if order < ORDER:
-            chunks = in_buckets(with_answers(chunks, answers, lambda row, a, f=longer: keep_runs(row, f(row, a)), stored))
-    return with_answers(chunks, answers, lambda row, a: score_texts(row, longer(row, a), learnt, kinds, ids.value_type),
+    keep = None
+    for size in range(2, ORDER):
+        with staged_copies(spark):
+            answers = count_runs(chunks, size, parts, learnt, keep)
+            keep, frequent = discounts_of(answers)
+            known = longer(size, keep, frequent)
+            extended = in_buckets(with_answers(chunks, answers, lambda row, a, f=known: row_of(row, f(row, a)), stored))
+        delete_path(spark, path)
+        chunks, path = extended
+    answers = count_runs(chunks, ORDER, parts, learnt, keep)
+    known = longer(ORDER, *discounts_of(answers))
+    return with_answers(chunks, answers, lambda row, a: score_texts(row, known(row, a), learnt, kinds, ids.value_type),
                         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                         "base_score double, score double")
 
