@@ -27,7 +27,7 @@ from stellate.session import delete_path, materialize, new_work_path, staged_cop
 
 #: Longest run of words that is counted.
 ORDER = 3
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 TOKENS_PER_PART = 2_000_000
 #: Contexts with a larger share of all tokens than this are spread over the parts.
 FREQUENT = 0.001
