@@ -274,7 +274,7 @@ class LongerRuns:
         for part, at in self.parts():
             runs, of, spread = self.asked[at], self.of[at], self.spread[at]
             total, kind, *table = unpack(answers[part])
-            facts = np.column_stack([t.view(np.float64) for t in table])[kind[np.cumsum(starts_of(of)) - 1]]
+            facts = unpack_facts(table)[kind[np.cumsum(starts_of(of)) - 1]]
             facts[spread] = common_facts[np.searchsorted(common, of[spread])]
             over, weight = context_weights(facts, keep, shorter.divisor[self.suffix[runs]])
             times[runs], divisor[runs] = total, over
@@ -292,6 +292,17 @@ def shifted(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack_facts(facts: np.ndarray) -> list[np.ndarray]:
+    """The columns as whole numbers, which take less room, and the fractions of the second, the only one that has any."""
+    return [*facts.astype(np.int64).T, facts[:, 1] % 1]
+
+
+def unpack_facts(columns: list[np.ndarray]) -> np.ndarray:
+    facts = np.column_stack(columns[:-1]).astype(float)
+    facts[:, 1] += columns[-1].view(np.float64)
+    return facts
+
+
 def starts_of(contexts: np.ndarray) -> np.ndarray:
     """Where a new context begins in a list that has equal ones side by side."""
     new = np.ones(len(contexts), bool)
@@ -336,7 +347,7 @@ def count_runs(chunks: DataFrame, size: int, parts: int, learnt: float, shorter_
             at += length
             # Most contexts have the same few facts, so each combination is sent once.
             _, example, kind = np.unique(alike[own], return_index=True, return_inverse=True)
-            yield _row("answer", part, chunk, pack(total[here], kind, *facts[own[example]].T))
+            yield _row("answer", part, chunk, pack(total[here], kind, *pack_facts(facts[own[example]])))
 
     return exchange(chunks, ask, answer)
 
