@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -105,12 +106,25 @@ def for_training(held_out: list[bool], bounds: np.ndarray) -> np.ndarray:
     return np.repeat(~np.array(held_out, bool), np.diff(bounds))
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """What is written inside deletes its shuffle files when it is done, instead of some time later."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def in_buckets(rows: DataFrame) -> tuple[DataFrame, str]:
     """Writes the chunks in buckets, so that what joins them is shuffled, not they. Returns them and their folder."""
     spark = rows.sparkSession
     name, path = f"chunks_{uuid.uuid4().hex}", new_work_path(spark, "tmp/chunks")
-    (rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").sortBy("chunk")
-     .option("path", path).saveAsTable(name))
+    with shuffles_deleted(spark):
+        (rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").sortBy("chunk")
+         .option("path", path).saveAsTable(name))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name: the files lie outside the warehouse and stay
     return stored, path
@@ -132,7 +146,8 @@ def exchange(chunks: DataFrame, ask: Callable, answer: Callable) -> DataFrame:
         return pa.Table.from_pylist(rows, EXCHANGE_SCHEMA)
 
     asked = chunks.mapInArrow(send, "part int, chunk long, data binary")
-    return materialize(asked.groupBy("part").applyInArrow(reply, EXCHANGED), "counts")
+    with shuffles_deleted(chunks.sparkSession):
+        return materialize(asked.groupBy("part").applyInArrow(reply, EXCHANGED), "counts")
 
 
 def with_answers(chunks: DataFrame, exchanged: DataFrame, step: Callable, schema: str) -> DataFrame:
