@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stellate.operators.joins import broadcast_if_small
 from stellate.plans.base import Sources, sales_lines
+from stellate.session import materialize
 
 
 def held_out(code: F.Column) -> F.Column:
@@ -47,11 +48,11 @@ def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     Training sees only lines outside the hold-out and only their own return records.
     """
     src = Sources(spark, source_dir)
-    features = _line_features(src)
-    train = features.where(~held_out(F.col("ORDER_DETAIL_CODE")))
     returned = (src.returned_item.where(~held_out(F.col("ORDER_DETAIL_CODE")))
                 .select("ORDER_DETAIL_CODE").distinct().withColumn("label", F.lit(1.0)))
-    train = train.join(returned, "ORDER_DETAIL_CODE", "left").fillna({"label": 0.0})
+    # Each learning step and the scoring read the lines again, so their joins are worked out once.
+    features = materialize(_line_features(src).join(returned, "ORDER_DETAIL_CODE", "left").fillna({"label": 0.0}), "features")
+    train = features.where(~held_out(F.col("ORDER_DETAIL_CODE")))
     stages = [
         StringIndexer(inputCols=["type", "line", "method"], outputCols=["type_i", "line_i", "method_i"],
                       handleInvalid="keep"),

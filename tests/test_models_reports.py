@@ -15,6 +15,13 @@ def test_return_model_beats_bar(spark, sf001):
     assert BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored) >= 0.60
 
 
+def test_return_model_joins_lines_once(spark, sf001, monkeypatch):
+    fit, plans = models.Pipeline.fit, []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, train: plans.append(train) or fit(self, train))
+    models.return_risk_model(spark, sf001)
+    assert "Join" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecast_beats_recent_mean(spark, sf001):
     forecast = models.monthly_demand_forecast(spark, sf001)
     src = Sources(spark, sf001)
