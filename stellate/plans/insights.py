@@ -12,7 +12,7 @@ from stellate.operators.keys import latest_rows
 from stellate.plans.base import Sources, codes, merged_sites, sales_lines
 from stellate.plans.sales import SALES_LINES_SQL
 from stellate.plans.star_sql import TOKENS
-from stellate.session import materialize
+from stellate.session import materialize, partitions_for
 from stellate.sources.exports import FORECAST_TYPES, INVENTORY_TYPES, parse_export
 
 LEAST_SHARED_ORDERS = 5
@@ -91,8 +91,9 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
                 .agg(used.alias("grouped_by"), F.count("*").alias("orders"), F.sum("QUANTITY").cast("bigint").alias("quantity"),
                      F.sum("revenue").alias("revenue")))
 
-    return (grouped(per_line, ("product_line",)).unionByName(grouped(per_order, ()), allowMissingColumns=True)
-            .select("grouped_by", *CUBE, "orders", "quantity", "revenue"))
+    cube = grouped(per_line, ("product_line",)).unionByName(grouped(per_order, ()), allowMissingColumns=True)
+    with partitions_for(src.order_details):
+        return materialize(cube.select("grouped_by", *CUBE, "orders", "quantity", "revenue"), "cube")
 
 
 SALES_CUBE_SQL = SALES_LINES_SQL + """,

@@ -1,7 +1,9 @@
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
-from stellate.plans import models, reports, sales
+from stellate import session
+from stellate.plans import insights, models, reports, sales
 from stellate.plans.base import Sources, sales_lines
 from tests.sql_check import duck_rows
 from stellate.plans.sales import SALES_LINES_SQL
@@ -22,6 +24,17 @@ def test_return_model_joins_lines_once(spark, sf001, monkeypatch):
     assert "Join" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("query", [insights.sales_cube])
+def test_more_rows_get_more_partitions(spark, sf001, monkeypatch, query):
+    seen, write, setting = [], DataFrameWriter.parquet, "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: seen.append(int(spark.conf.get(setting))) or write(*a, **k))
+    usual = spark.conf.get(setting)
+    query(spark, sf001)
+    rows = Sources(spark, sf001).order_details.count()
+    assert seen and min(seen) == -(-rows // 2000) > int(usual) == int(spark.conf.get(setting))
+
+
 def test_forecast_beats_recent_mean(spark, sf001):
     forecast = models.monthly_demand_forecast(spark, sf001)
     src = Sources(spark, sf001)
