@@ -32,12 +32,13 @@ def products_bought_together(spark: SparkSession, source_dir: str, least: int =
     pairs = (one.join(two, "ORDER_NUMBER").where("product_a < product_b")
              .groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count("*").alias("orders_together"))
              .where(F.col("orders_together") >= least))
-    orders = baskets.select("ORDER_NUMBER").distinct().count()
-    return pairs.select(
-        "product_a", "product_b", "orders_together",
-        (F.col("orders_together") / F.col("n_a")).alias("confidence_a_b"),
-        (F.col("orders_together") / F.col("n_b")).alias("confidence_b_a"),
-        (F.col("orders_together") * F.lit(orders) / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+    with partitions_for(lines):
+        orders = baskets.select("ORDER_NUMBER").distinct().count()
+        return materialize(pairs.select(
+            "product_a", "product_b", "orders_together",
+            (F.col("orders_together") / F.col("n_a")).alias("confidence_a_b"),
+            (F.col("orders_together") / F.col("n_b")).alias("confidence_b_a"),
+            (F.col("orders_together") * F.lit(orders) / (F.col("n_a") * F.col("n_b"))).alias("lift")), "pairs")
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """

@@ -24,7 +24,7 @@ def test_return_model_joins_lines_once(spark, sf001, monkeypatch):
     assert "Join" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [insights.sales_cube])
+@pytest.mark.parametrize("query", [insights.products_bought_together, insights.sales_cube])
 def test_more_rows_get_more_partitions(spark, sf001, monkeypatch, query):
     seen, write, setting = [], DataFrameWriter.parquet, "spark.sql.shuffle.partitions"
     monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2000)
