@@ -23,7 +23,7 @@ from stellate.operators.reconcile import reconcile_tables
 from stellate.operators.keys import latest_rows
 from stellate.plans.base import Sources, codes
 from stellate.plans.star import Link, StarTable, TableSpec, build_table
-from stellate.session import materialize, new_work_path
+from stellate.session import materialize, new_work_path, partitions_for
 from stellate.sources.store import StoredTable
 
 PRODUCT = TableSpec("Product", 10, "PRODUCT_id")
@@ -313,25 +313,31 @@ def load_retailer_dimension(spark: SparkSession, source_dir: str, target: str |
 def fact_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Order_Details fact linked to this run's Product dimension, written and read back."""
     src = Sources(spark, source_dir)
-    product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
-    return _write(spark, order_details_fact(src.order_details, DEFAULT_LOAD_TIME, {"Product": product}))
+    with partitions_for(src.order_details):
+        product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
+        return _write(spark, order_details_fact(src.order_details, DEFAULT_LOAD_TIME, {"Product": product}))
 
 
 def fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Returns fact, written and read back."""
-    return _write(spark, returns_fact(Sources(spark, source_dir).returned_item, DEFAULT_LOAD_TIME))
+    rows = Sources(spark, source_dir).returned_item
+    with partitions_for(rows):
+        return _write(spark, returns_fact(rows, DEFAULT_LOAD_TIME))
 
 
 def fact_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Sales_Forecast fact linked to this run's Product dimension, written and read back."""
     src = Sources(spark, source_dir)
-    product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
-    return _write(spark, sales_forecast_fact(src.product_forecast, DEFAULT_LOAD_TIME, {"Product": product}))
+    with partitions_for(src.product_forecast):
+        product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
+        return _write(spark, sales_forecast_fact(src.product_forecast, DEFAULT_LOAD_TIME, {"Product": product}))
 
 
 def fact_inventory_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Inventory_Level fact, written and read back."""
-    return _write(spark, inventory_level_fact(Sources(spark, source_dir).inventory_levels, DEFAULT_LOAD_TIME))
+    rows = Sources(spark, source_dir).inventory_levels
+    with partitions_for(rows):
+        return _write(spark, inventory_level_fact(rows, DEFAULT_LOAD_TIME))
 
 
 def create_order_details_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -355,9 +361,10 @@ def publish_tables_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     from stellate.sources.jdbc import publish_plan
 
     src = Sources(spark, source_dir)
-    product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
-    details = order_details_fact(src.order_details, DEFAULT_LOAD_TIME, {"Product": product})
-    return publish_plan({"Product": product.table, "Order_Details": details.table})
+    with partitions_for(src.order_details):
+        product = product_dimension(src.product, src.product_type, DEFAULT_LOAD_TIME)
+        details = order_details_fact(src.order_details, DEFAULT_LOAD_TIME, {"Product": product})
+        return publish_plan({"Product": product.table, "Order_Details": details.table})
 
 
 # The stored Order_Details layout: surrogate key, load time, business key, attributes, link.

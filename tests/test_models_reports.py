@@ -3,7 +3,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrameWriter, functions as F
 
 from stellate import session
-from stellate.plans import insights, models, reports, sales
+from stellate.plans import insights, models, reports, retail, sales
 from stellate.plans.base import Sources, sales_lines
 from tests.sql_check import duck_rows
 from stellate.plans.sales import SALES_LINES_SQL
@@ -24,7 +24,7 @@ def test_return_model_joins_lines_once(spark, sf001, monkeypatch):
     assert "Join" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [insights.products_bought_together, insights.sales_cube])
+@pytest.mark.parametrize("query", [insights.products_bought_together, insights.sales_cube, retail.fact_order_details])
 def test_more_rows_get_more_partitions(spark, sf001, monkeypatch, query):
     seen, write, setting = [], DataFrameWriter.parquet, "spark.sql.shuffle.partitions"
     monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2000)
