@@ -12,12 +12,14 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stellate.functions.names import full_name
 from stellate.functions.stamps import init_link_placeholders, stamp_load_time
 from stellate.operators.conform import drop_columns_strict, rename_by_vocabulary, rename_columns
+from stellate.operators.joins import broadcast_if_small
 from stellate.operators.keys import BusinessKeyError, assign_surrogate_key
 from stellate.operators.links import link_to_keys, parent_keys
 from stellate.operators.typed import REASONS, typed_column
@@ -30,6 +32,7 @@ from stellate.vocabulary import rule_for
 MISSING = "_missing_lookups"
 STORED, QUARANTINED, NO_LOOKUP = "stored", "quarantined", "no_lookup"
 _SOURCE = "source values"
+_LAST = "sorted last"
 
 
 class UnaccountedRows(RuntimeError):
@@ -95,7 +98,7 @@ def look_up(source: TableSource) -> DataFrame:
     """Every source row with the columns of its lookups, and the keys of those it lacks in ``_missing_lookups``."""
     flat, columns = source.rows, list(source.rows.columns)
     for key, lookup in source.lookups.items():
-        flat = flat.join(lookup.withColumn(f"found {key}", F.lit(True)), key, "left")
+        flat = flat.join(broadcast_if_small(lookup.withColumn(f"found {key}", F.lit(True))), key, "left")
         columns += [c for c in lookup.columns if c != key]
     lacking = F.array(*(F.when(F.col(f"found {k}").isNull(), F.lit(k)) for k in source.lookups)).cast("array<string>")
     flat = flat.select(*columns, F.filter(lacking, lambda k: k.isNotNull()).alias(MISSING))
@@ -110,19 +113,31 @@ def apply_rules(given: DataFrame, spec: TableSpec) -> tuple[list[Column], Column
 
 
 def check_rows(flat: DataFrame, spec: TableSpec) -> DataFrame:
-    """Staged rows with the table's columns typed, the names of those that break a rule, and the missing lookups.
+    """The rows with the table's columns typed, the names of those that break a rule, and the missing lookups.
 
-    Rows that can't be stored also keep their values as given. A NULL business key fails the load.
+    Rows that can't be stored also keep their values as given.
     """
     columns = conform(flat, spec).columns
     given = rename_by_vocabulary(flat, spec.vocabulary).select(*columns, MISSING)
     typed, broken = apply_rules(given.drop(MISSING), spec)
     out = F.when((F.size(broken) > 0) | (F.size(MISSING) > 0), F.struct(*columns))
-    checked = materialize(given.select(*typed, out.alias(_SOURCE), broken.alias(REASONS), MISSING),
-                          "checked")
+    return given.select(*typed, out.alias(_SOURCE), broken.alias(REASONS), MISSING)
+
+
+def require_keys(checked: DataFrame, spec: TableSpec) -> None:
+    """Fails if a row that can be stored has no business key."""
     if spec.business_key and sound_rows(checked).where(F.col(spec.business_key).isNull()).limit(1).count():
         raise BusinessKeyError(f"{spec.name}: business key {spec.business_key} holds NULL values")
-    return checked
+
+
+def key_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """The checked rows, staged with surrogate keys from 1 in the order of the columns; those that can't be stored come last."""
+    columns, unsound = sound_rows(checked).columns, F.col(_SOURCE).isNotNull()
+    aside = F.when(unsound, F.struct(_SOURCE, REASONS, MISSING))  # one NULL in most rows, which takes no room in a shuffle
+    keyed = assign_surrogate_key(checked.select(*columns, unsound.alias(_LAST), aside.alias("aside")), spec.surrogate_key,
+                                 [_LAST, *columns]).select(spec.surrogate_key, *columns, "aside.*")
+    require_keys(keyed, spec)
+    return keyed
 
 
 def sound_rows(checked: DataFrame) -> DataFrame:
@@ -143,7 +158,8 @@ def account_for_rows(sources: Mapping[str, TableSource]) -> DataFrame:
     """
     def account(source: TableSource) -> list[tuple]:
         outcome = F.when(F.size(MISSING) > 0, NO_LOOKUP).when(F.size(REASONS) > 0, QUARANTINED).otherwise(STORED)
-        checked = check_rows(look_up(source), source.spec).withColumn("outcome", outcome)
+        checked = materialize(check_rows(look_up(source), source.spec), "checked").withColumn("outcome", outcome)
+        require_keys(checked, source.spec)
         found = [(source.spec.name, *r) for r in checked.groupBy(
             "outcome", F.when(F.col("outcome") == QUARANTINED, F.get(REASONS, F.lit(0)))).agg(F.count("*")).collect()]
         if (total := sum(rows for *_, rows in found)) != (given := source.rows.count()):
@@ -167,13 +183,26 @@ def _highest_keys(store: TableSet, base: Version, rows: Mapping[str, DataFrame],
     return materialize(parent_keys(both, column, spec.surrogate_key), "parent-keys")
 
 
-def _append(store: TableSet, base: Version, rows: Mapping[str, DataFrame], unsound: Mapping[str, DataFrame],
+def parents_first(specs: Mapping[str, TableSpec]) -> list[list[str]]:
+    """The tables in groups, each after those of its parents. Tables that are parents of each other share the last group."""
+    left, groups = list(specs), []
+    while left:
+        ready = [name for name in left if not any(link.parent in left and link.parent != name for link in specs[name].links)]
+        groups.append(ready or left)
+        left = [name for name in left if name not in groups[-1]]
+    return groups
+
+
+def _append(store: TableSet, base: Version, prepare: Callable[[str], tuple[DataFrame, DataFrame] | None],
             specs: Mapping[str, TableSpec], load_id: str) -> Version:
-    """The version after ``base`` with the keyed ``rows`` linked and added, and waiting links resolved."""
-    links = [(spec, link) for spec in specs.values() for link in spec.links]
-    wanted = {(link.parent, link.parent_column or specs[link.parent].business_key) for _, link in links if link.parent in specs}
-    keys = dict(zip(wanted, run_concurrently([lambda p=p, c=c: _highest_keys(store, base, rows, specs[p], c)
-                                              for p, c in wanted if base.parts(p) or p in rows])))
+    """The version after ``base`` with new rows linked and added, and waiting links resolved.
+
+    ``prepare`` gives a table's new rows, with keys from 1, and those to set aside; None if there are neither. It is called
+    when the table's turn comes, after its parents are written, so a load that stops has not worked on what comes later.
+    """
+    wanted = {(link.parent, link.parent_column or specs[link.parent].business_key)
+              for spec in specs.values() for link in spec.links if link.parent in specs}
+    rows, unsound, keys = {}, {}, {}
 
     def linked(df: DataFrame, spec: TableSpec) -> DataFrame:
         for link in spec.links:
@@ -202,9 +231,16 @@ def _append(store: TableSet, base: Version, rows: Mapping[str, DataFrame], unsou
         return parts, schemas
 
     tables, schemas = {}, {}
-    for parts, found in run_concurrently([lambda n=n: write(n) for n in specs]):
-        tables |= parts
-        schemas |= found
+    for names in parents_first(specs):
+        for name, new in zip(names, run_concurrently([lambda n=n: prepare(n) for n in names])):
+            if new is not None:
+                key = specs[name].surrogate_key
+                rows[name], unsound[name] = new[0].withColumn(key, F.col(key) + base.last_key(name)), new[1]
+        parents = [(p, c) for p, c in wanted if p in names and (base.parts(p) or p in rows)]
+        keys |= zip(parents, run_concurrently([lambda p=p, c=c: _highest_keys(store, base, rows, specs[p], c) for p, c in parents]))
+        for parts, found in run_concurrently([lambda n=n: write(n) for n in names]):
+            tables |= parts
+            schemas |= found
     return base.with_tables(tables, schemas, load_id)
 
 
@@ -221,22 +257,19 @@ def load_star(store: TableSet, sources: Mapping[str, TableSource], load_time: dt
     if load_id in store.current().loads:
         return store.current()
     with staged_copies(store.spark):
-        def prepare(source: TableSource) -> tuple[DataFrame, DataFrame]:
-            checked = check_rows(look_up(source), source.spec)
-            valid = sound_rows(checked)
-            keyed = stamp_load_time(assign_surrogate_key(valid, source.spec.surrogate_key, valid.columns), load_time)
-            return keyed.select(source.spec.surrogate_key, "Timestamp", *valid.columns), unsound_rows(checked)
-
-        prepared = dict(zip(sources, run_concurrently([lambda s=s: prepare(s) for s in sources.values()])))
+        @cache  # if another load is committed first, the rows are only linked again
+        def prepare(name: str) -> tuple[DataFrame, DataFrame]:
+            keyed = key_rows(check_rows(look_up(sources[name]), specs[name]), specs[name])
+            valid = sound_rows(keyed)
+            key, *columns = valid.columns
+            return stamp_load_time(valid, load_time).select(key, "Timestamp", *columns), unsound_rows(keyed)
 
         def change(newest: Version) -> Version:
             base = newest
             if refresh:  # the star starts anew, but what is to be forgotten stays so
                 kept = [forgotten(name) for name in specs if newest.parts(forgotten(name))]
                 base = Version(newest.number, {t: newest.parts(t) for t in kept}, {t: newest.schemas[t] for t in kept}, newest.loads)
-            rows = {name: keyed.withColumn(specs[name].surrogate_key, F.col(specs[name].surrogate_key) + base.last_key(name))
-                    for name, (keyed, _) in prepared.items()}
-            return _append(store, base, rows, {name: aside for name, (_, aside) in prepared.items()}, specs, load_id)
+            return _append(store, base, prepare, specs, load_id)
 
         return store.load(load_id, change)
 
@@ -318,11 +351,8 @@ def replay_set_aside(store: TableSet, specs: Mapping[str, TableSpec], load_time:
         prepared = dict(zip(given, run_concurrently([lambda s=s: prepare(s) for s in given.values()])))
         if not any(run_concurrently([lambda r=rows: r.limit(1).count() for rows, _ in prepared.values()])):
             return base
-        rows = {name: keyed.withColumn(specs[name].surrogate_key, F.col(specs[name].surrogate_key) + base.last_key(name))
-                for name, (keyed, _) in prepared.items()}
         emptied = Version(base.number, {t: p for t, p in base.tables.items() if t not in map(set_aside, given)}, base.schemas, base.loads)
-        return store.commit(_append(store, emptied, rows, {name: aside for name, (_, aside) in prepared.items()}, specs,
-                                    f"replay-{retail.load_id_for(load_time)}"))
+        return store.commit(_append(store, emptied, prepared.get, specs, f"replay-{retail.load_id_for(load_time)}"))
 
 
 def build_star_schema(inputs: retail.StarInputs, load_time: dt.datetime, store: TableSet,
